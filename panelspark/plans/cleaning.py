@@ -394,3 +394,37 @@ def source_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(F.col("all.step").alias("step"), names.alias("source"),
                     F.coalesce("c.n_keys", F.lit(0)).cast("long").alias("n_keys"),
                     F.coalesce("c.n_countries", F.lit(0)).cast("long").alias("n_countries")))
+
+
+def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing cells per source column of the merged country-year table."""
+    from panelspark.operators.missing import missing_counts as count_missing
+    return count_missing(merged_country_year(spark, data_dir), MERGED_COLUMNS).select(
+        "variable", "n_missing", "n_rows", "share")
+
+
+def missing_by_year_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six years with most missing energy intensity values among merged sources."""
+    from panelspark.operators.missing import missing_by_group_top
+    return missing_by_group_top(merged_country_year(spark, data_dir), "energy_intensity", "year")
+
+
+def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share per pattern of missing source columns."""
+    from panelspark.operators.missing import missing_patterns as patterns
+    return patterns(merged_country_year(spark, data_dir), MERGED_COLUMNS).select(
+        "pattern", "n_missing_cols", "n_rows", "share")
+
+
+def pmm_imputation(spark: SparkSession, data_dir: str, imputation: int = 1) -> DataFrame:
+    """First of five chained predictive-mean-matching imputations of the merged sources."""
+    from panelspark.operators.impute import impute_pmm
+    merged = merged_country_year(spark, data_dir)
+    return impute_pmm(merged, ["country", "year"], list(MERGED_COLUMNS), imputation=imputation)
+
+
+def forest_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest imputation of the merged sources, stopped when the change grows."""
+    from panelspark.operators.impute import impute_forest
+    merged = merged_country_year(spark, data_dir)
+    return impute_forest(merged, ["country", "year"], list(MERGED_COLUMNS))
