@@ -297,3 +297,126 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct years per country (1996-2022), most covered first."""
     df = read_table(spark, data_dir, "study_panel").where(F.col("year").between(1996, 2022))
     return coverage_by_entity(df, PANEL).select("country", F.col("years_available").cast("long"))
+
+
+# Reference SQL over the delivered tables (registered as views under their
+# names) for the jobs whose result plain SQL states. The tests run it in
+# DuckDB and compare it with the Spark jobs.
+
+_ANALYSIS_SELECT = (
+    "SELECT country, CAST(year AS INTEGER) AS year, income_level_stable AS income_group, "
+    + ", ".join(f"CAST({src} AS DOUBLE) AS {dst}" for src, dst in STUDY_NAMES.items()
+                if dst != "income_group")
+    + " FROM study_panel")
+
+ANALYSIS_PANEL_SQL = _ANALYSIS_SELECT
+
+MODEL_FRAME_SQL = f"""
+WITH a AS ({_ANALYSIS_SELECT}),
+m AS (SELECT min(REC) AS min_rec, min(FDI) AS min_fdi FROM a)
+SELECT country, year,
+  CASE WHEN REC - min_rec + 1 > 0 THEN ln(REC - min_rec + 1) END AS REC,
+  GINI,
+  CASE WHEN GDP > 0 THEN ln(GDP) END AS GDP,
+  CASE WHEN FDI - min_fdi + 1 > 0 THEN ln(FDI - min_fdi + 1) END AS FDI,
+  TRADE,
+  CASE WHEN CARBON > 0 THEN ln(CARBON) END AS CARBON,
+  ENERGY_INTENSITY, REG_QUALITY
+FROM a CROSS JOIN m
+"""
+
+PERIOD_MEANS_SQL = (
+    f"WITH a AS ({_ANALYSIS_SELECT}) SELECT year, "
+    + ", ".join(f"avg({v}) AS {v}" for v in STUDY_VARIABLES)
+    + " FROM a GROUP BY year")
+
+COLUMN_GLOBAL_MEANS_SQL = (
+    f"WITH a AS ({_ANALYSIS_SELECT}) SELECT "
+    + ", ".join(f"avg(CASE WHEN isnan({v}) THEN NULL ELSE {v} END) AS {v}"
+                for v in STUDY_VARIABLES)
+    + " FROM a")
+
+ENTITIES_PER_INCOME_CLASS_SQL = """
+SELECT income_level_stable AS income_level, count(DISTINCT country) AS n_countries
+FROM study_panel WHERE year BETWEEN 1996 AND 2022 GROUP BY income_level_stable
+"""
+
+COVERAGE_REPORT_SQL = """
+SELECT country, count(DISTINCT year) AS years_available
+FROM study_panel WHERE year BETWEEN 1996 AND 2022
+GROUP BY country ORDER BY years_available DESC, country
+"""
+
+_TREND_BAND_SELECT = f"""
+WITH a AS ({_ANALYSIS_SELECT})
+SELECT income_group, year, count(GINI) AS n, avg(GINI) AS mean_gini,
+  CASE WHEN count(GINI) >= 2 THEN stddev_samp(GINI) / sqrt(count(GINI)) END AS se_gini
+FROM a GROUP BY income_group, year HAVING count(GINI) > 0
+"""
+
+INCOME_TREND_BAND_SQL = _TREND_BAND_SELECT
+
+LATEST_YEAR_PER_GROUP_SQL = f"""
+WITH b AS ({_TREND_BAND_SELECT})
+SELECT income_group, year, mean_gini, se_gini FROM b
+WHERE year = (SELECT max(year) FROM b AS b2
+              WHERE b2.income_group IS NOT DISTINCT FROM b.income_group)
+"""
+
+INCOME_GROUP_CODES_SQL = f"""
+WITH c AS (SELECT income_level_stable AS income_group, count(*) AS n_rows
+           FROM study_panel GROUP BY income_level_stable)
+SELECT income_group,
+  CAST(CASE
+    WHEN income_group IS NULL THEN NULL
+    {" ".join(f"WHEN income_group = '{g}' THEN {i + 1}" for i, g in enumerate(INCOME_ORDER))}
+    ELSE {len(INCOME_ORDER)} + (SELECT count(*) FROM c AS o
+                WHERE o.income_group NOT IN ({", ".join(f"'{g}'" for g in INCOME_ORDER)})
+                  AND o.income_group <= c.income_group)
+  END AS INTEGER) AS code,
+  n_rows
+FROM c
+"""
+
+PANEL_TO_LONG_SQL = (
+    f"WITH a AS ({_ANALYSIS_SELECT}) "
+    + " UNION ALL ".join(
+        f"SELECT country, year, income_group, '{v}' AS variable, {v} AS value FROM a"
+        for v in STUDY_VARIABLES))
+
+WITHIN_DEMEANED_SQL = (
+    f"WITH a AS ({_ANALYSIS_SELECT}) SELECT country, year, "
+    + ", ".join(f"{v} - avg({v}) OVER (PARTITION BY country) AS {v}" for v in STUDY_VARIABLES)
+    + " FROM a")
+
+PANEL_DIMENSIONS_SQL = """
+WITH per AS (SELECT country, count(*) AS n, count(DISTINCT year) AS ny
+             FROM study_panel GROUP BY country),
+keys AS (SELECT country, year, count(*) AS c FROM study_panel GROUP BY country, year),
+tot AS (SELECT count(DISTINCT country) AS n_entities, count(DISTINCT year) AS n_periods,
+               count(*) AS n_rows, min(year) AS min_year, max(year) AS max_year
+        FROM study_panel),
+dup AS (SELECT count(*) AS duplicate_keys FROM keys WHERE c > 1)
+SELECT n_entities, n_periods, n_rows, CAST(min_year AS INTEGER) AS min_year,
+  CAST(max_year AS INTEGER) AS max_year,
+  (SELECT min(n) FROM per) AS min_per_entity, (SELECT max(n) FROM per) AS max_per_entity,
+  (SELECT bool_and(ny = n_periods) FROM per) AND duplicate_keys = 0 AS balanced,
+  duplicate_keys
+FROM tot CROSS JOIN dup
+"""
+
+SUMMARY_STATS_SQL = (
+    f"WITH a AS ({_ANALYSIS_SELECT}) "
+    + " UNION ALL ".join(
+        f"SELECT '{v}' AS variable, min({v}) AS min, quantile_cont({v}, 0.25) AS q1, "
+        f"quantile_cont({v}, 0.5) AS median, avg({v}) AS mean, "
+        f"quantile_cont({v}, 0.75) AS q3, max({v}) AS max, "
+        f"count(*) - count({v}) AS n_null, count(*) FILTER (WHERE {v} <= 0) AS n_nonpositive "
+        f"FROM a" for v in STUDY_VARIABLES))
+
+CORRELATION_MATRIX_SQL = (
+    f"WITH f AS ({MODEL_FRAME_SQL}), c AS (SELECT * FROM f WHERE "
+    + " AND ".join(f"{v} IS NOT NULL" for v in MODEL_VARIABLES) + ") "
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS var1, '{b}' AS var2, corr({a}, {b}) AS r FROM c"
+        for a in MODEL_VARIABLES for b in MODEL_VARIABLES))
