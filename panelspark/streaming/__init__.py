@@ -1,0 +1,6 @@
+"""No streaming jobs.
+
+Every input of the study is a finite file, and its gap filling reads later
+rows and whole-table means, so all jobs are batch DataFrame plans. This
+package is kept so that a future incremental load has a home.
+"""
