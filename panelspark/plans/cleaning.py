@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.labels import classify
-from panelspark.functions.numbers import nan_to_null, read_number, scrub_number
+from panelspark.functions.numbers import DECIMAL_PATTERN, nan_to_null, read_number, scrub_number
 from panelspark.operators.aggregates import stable_class, transition_flags
 from panelspark.operators.columns import recode_values
 from panelspark.operators.missing import gap_counts, impute_cascade
@@ -428,3 +428,39 @@ def forest_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelspark.operators.impute import impute_forest
     merged = merged_country_year(spark, data_dir)
     return impute_forest(merged, ["country", "year"], list(MERGED_COLUMNS))
+
+
+# Reference SQL over the delivered tables (registered as views under their
+# names) for the jobs whose result plain SQL states; the tests run it in
+# DuckDB and compare it with the Spark jobs.
+
+INDICATOR_LONG_SERIES_SQL = f"""
+WITH w AS (UNPIVOT wide_indicators ON COLUMNS('^y[0-9]{{4}}$') INTO NAME col VALUE cell),
+p AS (UNPIVOT plain_indicators ON COLUMNS('^y[0-9]{{4}}$') INTO NAME col VALUE cell)
+SELECT source, country_name AS country, country_code,
+  CAST(substr(col, 2) AS INTEGER) AS year, CAST(trim(cell) AS DOUBLE) AS value
+FROM w WHERE regexp_full_match(trim(cell), '{DECIMAL_PATTERN}')
+UNION ALL
+SELECT source, country_name AS country, country_code,
+  CAST(substr(col, 2) AS INTEGER) AS year, CAST(cell AS DOUBLE) AS value
+FROM p WHERE cell IS NOT NULL AND NOT isnan(cell)
+"""
+
+
+def _scrub_sql(col: str) -> str:
+    rest = f"regexp_replace({col}, '[^0-9.\\-]', '', 'g')"
+    return f"CASE WHEN {rest} <> '' THEN TRY_CAST({rest} AS DOUBLE) END"
+
+
+CLEAN_GOVERNANCE_TABLE_SQL = (
+    "WITH g AS (SELECT countryname AS country, CAST(year AS INTEGER) AS year, indicator, "
+    + ", ".join(f"{_scrub_sql(c)} AS {c}" for c in
+                ["estimate", "stddev", "nsource", "pctrank", "pctranklower", "pctrankupper"])
+    + " FROM governance) SELECT * FROM g WHERE estimate IS NOT NULL")
+
+DUPLICATE_KEY_COUNTS_SQL = f"""
+WITH w AS (UNPIVOT wide_indicators ON COLUMNS('^y[0-9]{{4}}$') INTO NAME col VALUE cell)
+SELECT source, country_name AS country, CAST(substr(col, 2) AS INTEGER) AS year, count(*) AS n
+FROM w WHERE regexp_full_match(trim(cell), '{DECIMAL_PATTERN}')
+GROUP BY source, country_name, year HAVING count(*) > 1
+"""
