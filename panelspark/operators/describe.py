@@ -32,6 +32,18 @@ def melt(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (),
     return long if keep_null else long.where(F.col("value").isNotNull())
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute a small table once: checkpointed when a checkpoint folder is set, else cached."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None and spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    out = df.persist()
+    out.count()
+    return out
+
+
 def _shape(n: Column, var_pop: Column, g1: Column, g2: Column):
     """Null shape statistics for constant or too-small samples."""
     ok = (n >= 2) & (var_pop > 0)
@@ -87,8 +99,10 @@ def describe(df: DataFrame, cols: Sequence[str], trim: float = 0.1) -> DataFrame
         F.stddev_samp("value").alias("sd"), F.min("value").alias("min"),
         F.max("value").alias("max"), F.var_pop("value").alias("_vp"),
         F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2"))
-    med = exact_quantiles(long, ["variable"], "value", [0.5]).select(
-        "variable", F.col("quantile").alias("median"))
+    # The median table is small (one row per column) but feeds the MAD search,
+    # which reads it several times; it is computed once and kept.
+    med = _materialize(exact_quantiles(long, ["variable"], "value", [0.5]).select(
+        "variable", F.col("quantile").alias("median")))
     dev = long.join(med, on="variable").select(
         "variable", F.abs(F.col("value") - F.col("median")).alias("value"))
     mad = exact_quantiles(dev, ["variable"], "value", [0.5]).select(
