@@ -1,20 +1,21 @@
 """The panel model report: every descriptive, correlation, model and test table, stored.
 
-Each result is written as a named table of the session's catalog (under its
-warehouse folder, which a cluster points at shared storage), replacing the
-previous version of that table whole. The returned index lists the stored
-tables with their row counts.
+Each run writes every result as Parquet into its own new folder (under the
+cluster's shared checkpoint folder, else the warehouse folder) and names it
+as a session view, so a rerun never replaces an earlier run's tables. The
+returned index lists the stored tables with their locations and row counts.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.plans import analysis, models, unitroot
-
-REPORT_DATABASE = "panel_report"
+from panelspark.session import run_folder
 
 # Tables of the report: name and the job that computes it from the data folder.
 REPORT_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -40,22 +41,38 @@ REPORT_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def _report_folder(spark: SparkSession) -> str:
+    """A new folder for this run: under the shared checkpoint folder, else the warehouse."""
+    try:
+        return run_folder(spark, "report")
+    except RuntimeError:
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        return f"{base}/panelspark/report/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def store_tables(spark: SparkSession, tables: dict[str, DataFrame],
-                 database: str = REPORT_DATABASE) -> DataFrame:
-    """Write each table as ``database.name`` (overwriting it whole); return the index."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+                 folder: str | None = None) -> DataFrame:
+    """Write each table under a new run folder and name it as a session view.
+
+    Every run writes to its own folder, so an earlier run's tables are never
+    replaced; returns the index (name, location, rows).
+    """
+    folder = folder or _report_folder(spark)
     index = []
     for name, df in tables.items():
         if df is None:
             continue
-        full = f"{database}.{name}"
-        df.write.mode("overwrite").format("parquet").saveAsTable(full)
-        index.append((name, full, spark.table(full).count()))
-    return spark.createDataFrame(index, "name string, table_name string, n_rows long")
+        location = f"{folder}/{name}"
+        df.write.mode("errorifexists").parquet(location)
+        stored = spark.read.parquet(location)
+        stored.createOrReplaceTempView(name)
+        index.append((name, location, stored.count()))
+    return spark.createDataFrame(index, "name string, location string, n_rows long")
 
 
 def panel_model_report(spark: SparkSession, data_dir: str,
-                       database: str = REPORT_DATABASE) -> DataFrame:
+                       folder: str | None = None) -> DataFrame:
     """Compute every report table from the panel and store each one by name."""
     return store_tables(spark, {name: job(spark, data_dir) for name, job in REPORT_TABLES.items()},
-                        database)
+                        folder)
