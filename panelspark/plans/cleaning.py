@@ -464,3 +464,25 @@ SELECT source, country_name AS country, CAST(substr(col, 2) AS INTEGER) AS year,
 FROM w WHERE regexp_full_match(trim(cell), '{DECIMAL_PATTERN}')
 GROUP BY source, country_name, year HAVING count(*) > 1
 """
+
+# Averaging each source per country and year and full-joining the sources is
+# one grouped average per source over the long series.
+MERGED_COUNTRY_YEAR_SQL = (
+    f"WITH l AS ({INDICATOR_LONG_SERIES_SQL}) SELECT country, year, "
+    + ", ".join(f"avg(value) FILTER (WHERE source = '{c}') AS {c}" for c in MERGED_COLUMNS)
+    + " FROM l GROUP BY country, year")
+
+MISSING_COUNTS_SQL = (
+    f"WITH m AS ({MERGED_COUNTRY_YEAR_SQL}) "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS variable, count(*) - count({c}) AS n_missing, count(*) AS n_rows, "
+        f"(count(*) - count({c})) / count(*) AS share FROM m" for c in MERGED_COLUMNS))
+
+MISSING_PATTERNS_SQL = (
+    f"WITH m AS ({MERGED_COUNTRY_YEAR_SQL}), p AS (SELECT concat_ws(',', "
+    + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in MERGED_COLUMNS)
+    + ") AS pattern, CAST("
+    + " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in MERGED_COLUMNS)
+    + " AS INTEGER) AS n_missing_cols FROM m) "
+    "SELECT pattern, n_missing_cols, count(*) AS n_rows, "
+    "count(*) / (SELECT count(*) FROM p) AS share FROM p GROUP BY pattern, n_missing_cols")

@@ -27,6 +27,9 @@ CASES = [
     ("indicator_long_series", C.indicator_long_series, C.INDICATOR_LONG_SERIES_SQL, False),
     ("clean_governance_table", C.clean_governance_table, C.CLEAN_GOVERNANCE_TABLE_SQL, False),
     ("duplicate_key_counts", C.duplicate_key_counts, C.DUPLICATE_KEY_COUNTS_SQL, False),
+    ("merged_country_year", C.merged_country_year, C.MERGED_COUNTRY_YEAR_SQL, False),
+    ("missing_counts", C.missing_counts, C.MISSING_COUNTS_SQL, False),
+    ("missing_patterns", C.missing_patterns, C.MISSING_PATTERNS_SQL, False),
 ]
 
 
