@@ -486,3 +486,33 @@ MISSING_PATTERNS_SQL = (
     + " AS INTEGER) AS n_missing_cols FROM m) "
     "SELECT pattern, n_missing_cols, count(*) AS n_rows, "
     "count(*) / (SELECT count(*) FROM p) AS share FROM p GROUP BY pattern, n_missing_cols")
+
+MISSING_BY_YEAR_TOP_SQL = f"""
+WITH m AS ({MERGED_COUNTRY_YEAR_SQL})
+SELECT year, count(*) FILTER (WHERE energy_intensity IS NULL) AS missing_count
+FROM m GROUP BY year ORDER BY missing_count DESC, year LIMIT 6
+"""
+
+# Income thresholds on mean GDP per person (current dollars), upper bounds
+# inclusive: Low, Lower-middle, Upper-middle; above is High.
+STABLE_INCOME_CLASS_SQL = f"""
+WITH l AS ({INDICATOR_LONG_SERIES_SQL}),
+countries AS (SELECT DISTINCT country_name AS country FROM plain_indicators WHERE source = 'gdp'),
+means AS (SELECT country, avg(value) AS avg_gdp FROM l
+          WHERE source = 'gdp' AND year BETWEEN 1996 AND 2020 GROUP BY country)
+SELECT c.country, m.avg_gdp,
+  CASE WHEN m.avg_gdp IS NULL THEN 'Unknown'
+       WHEN m.avg_gdp <= 1135 THEN 'Low income'
+       WHEN m.avg_gdp <= 4465 THEN 'Lower-middle income'
+       WHEN m.avg_gdp <= 13845 THEN 'Upper-middle income'
+       ELSE 'High income' END AS income_level
+FROM countries AS c LEFT JOIN means AS m ON c.country = m.country
+"""
+
+INEQUALITY_SERIES_SQL = """
+WITH r AS (SELECT * FROM inequality WHERE year BETWEEN 1993 AND 2022
+           AND (country IS NULL OR country NOT IN (SELECT name FROM excluded_names))),
+c AS (SELECT country FROM r GROUP BY country HAVING count(DISTINCT year) >= 25)
+SELECT r.country, CAST(r.year AS INTEGER) AS year, r.gini_disp
+FROM r JOIN c ON r.country IS NOT DISTINCT FROM c.country
+"""

@@ -30,6 +30,9 @@ CASES = [
     ("merged_country_year", C.merged_country_year, C.MERGED_COUNTRY_YEAR_SQL, False),
     ("missing_counts", C.missing_counts, C.MISSING_COUNTS_SQL, False),
     ("missing_patterns", C.missing_patterns, C.MISSING_PATTERNS_SQL, False),
+    ("missing_by_year_top", C.missing_by_year_top, C.MISSING_BY_YEAR_TOP_SQL, False),
+    ("stable_income_class", C.stable_income_class, C.STABLE_INCOME_CLASS_SQL, False),
+    ("inequality_series", C.inequality_series, C.INEQUALITY_SERIES_SQL, False),
 ]
 
 
