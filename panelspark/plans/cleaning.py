@@ -516,3 +516,24 @@ c AS (SELECT country FROM r GROUP BY country HAVING count(DISTINCT year) >= 25)
 SELECT r.country, CAST(r.year AS INTEGER) AS year, r.gini_disp
 FROM r JOIN c ON r.country IS NOT DISTINCT FROM c.country
 """
+
+SOURCE_OVERLAP_COUNTS_SQL = f"""
+WITH l AS ({INDICATOR_LONG_SERIES_SQL}),
+s1 AS (SELECT DISTINCT country, year FROM l WHERE source = 'gdp'),
+s2 AS (SELECT DISTINCT country, year FROM l WHERE source = 'fossil'),
+s3 AS (SELECT DISTINCT country, year FROM l WHERE source = 'trade'),
+s4 AS (SELECT DISTINCT countryname AS country, CAST(year AS INTEGER) AS year FROM governance
+       WHERE indicator = 'rq' AND {_scrub_sql("estimate")} IS NOT NULL),
+s5 AS (SELECT DISTINCT country, CAST(year AS INTEGER) AS year FROM inequality
+       WHERE gini_disp IS NOT NULL),
+i2 AS (SELECT * FROM s1 INTERSECT SELECT * FROM s2),
+i3 AS (SELECT * FROM i2 INTERSECT SELECT * FROM s3),
+i4 AS (SELECT * FROM i3 INTERSECT SELECT * FROM s4),
+i5 AS (SELECT * FROM i4 INTERSECT SELECT * FROM s5)
+SELECT CAST(1 AS INTEGER) AS step, 'gdp' AS source, count(*) AS n_keys,
+       count(DISTINCT country) AS n_countries FROM s1
+UNION ALL SELECT 2, 'fossil', count(*), count(DISTINCT country) FROM i2
+UNION ALL SELECT 3, 'trade', count(*), count(DISTINCT country) FROM i3
+UNION ALL SELECT 4, 'governance rq', count(*), count(DISTINCT country) FROM i4
+UNION ALL SELECT 5, 'inequality', count(*), count(DISTINCT country) FROM i5
+"""

@@ -33,6 +33,7 @@ CASES = [
     ("missing_by_year_top", C.missing_by_year_top, C.MISSING_BY_YEAR_TOP_SQL, False),
     ("stable_income_class", C.stable_income_class, C.STABLE_INCOME_CLASS_SQL, False),
     ("inequality_series", C.inequality_series, C.INEQUALITY_SERIES_SQL, False),
+    ("source_overlap_counts", C.source_overlap_counts, C.SOURCE_OVERLAP_COUNTS_SQL, False),
 ]
 
 
