@@ -537,3 +537,19 @@ UNION ALL SELECT 3, 'trade', count(*), count(DISTINCT country) FROM i3
 UNION ALL SELECT 4, 'governance rq', count(*), count(DISTINCT country) FROM i4
 UNION ALL SELECT 5, 'inequality', count(*), count(DISTINCT country) FROM i5
 """
+
+YEARLY_INCOME_TRANSITIONS_SQL = f"""
+WITH l AS ({INDICATOR_LONG_SERIES_SQL}),
+k AS (SELECT country, year, avg(value) FILTER (WHERE source = 'gdp') AS g
+      FROM l GROUP BY country, year),
+c AS (SELECT country,
+        CASE WHEN g IS NULL THEN 'Unknown'
+             WHEN g <= 1135 THEN 'Low income'
+             WHEN g <= 4465 THEN 'Lower-middle income'
+             WHEN g <= 13845 THEN 'Upper-middle income'
+             ELSE 'High income' END AS income_level
+      FROM k)
+SELECT country, count(DISTINCT income_level) AS n_classes,
+       count(DISTINCT income_level) > 1 AS transitioned
+FROM c GROUP BY country
+"""

@@ -34,6 +34,8 @@ CASES = [
     ("stable_income_class", C.stable_income_class, C.STABLE_INCOME_CLASS_SQL, False),
     ("inequality_series", C.inequality_series, C.INEQUALITY_SERIES_SQL, False),
     ("source_overlap_counts", C.source_overlap_counts, C.SOURCE_OVERLAP_COUNTS_SQL, False),
+    ("yearly_income_transitions", C.yearly_income_transitions,
+     C.YEARLY_INCOME_TRANSITIONS_SQL, False),
 ]
 
 
