@@ -553,3 +553,32 @@ SELECT country, count(DISTINCT income_level) AS n_classes,
        count(DISTINCT income_level) > 1 AS transitioned
 FROM c GROUP BY country
 """
+
+_NEAREST_BEFORE = "PARTITION BY country ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_NEAREST_AFTER = "PARTITION BY country ORDER BY year ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING"
+
+GOVERNANCE_SERIES_SQL = f"""
+WITH r AS (SELECT countryname AS country, CAST(year AS INTEGER) AS year,
+                  {_scrub_sql("estimate")} AS e
+           FROM governance WHERE indicator = 'rq'),
+k AS (SELECT country, year, avg(e) AS e FROM r WHERE e IS NOT NULL GROUP BY country, year),
+grid AS (SELECT DISTINCT country, year FROM (
+           SELECT country, year FROM k
+           UNION ALL
+           SELECT country, CAST(unnest(range(1993, 2003)) AS INTEGER) AS year
+           FROM (SELECT DISTINCT country FROM k))),
+j AS (SELECT g.country, g.year, k.e FROM grid AS g LEFT JOIN k USING (country, year)),
+w AS (SELECT country, year, e,
+        last_value(CASE WHEN e IS NOT NULL THEN year END IGNORE NULLS) OVER ({_NEAREST_BEFORE}) AS y0,
+        last_value(e IGNORE NULLS) OVER ({_NEAREST_BEFORE}) AS e0,
+        first_value(CASE WHEN e IS NOT NULL THEN year END IGNORE NULLS) OVER ({_NEAREST_AFTER}) AS y1,
+        first_value(e IGNORE NULLS) OVER ({_NEAREST_AFTER}) AS e1
+      FROM j)
+SELECT country, year,
+  CASE WHEN e IS NOT NULL THEN e
+       WHEN y0 IS NOT NULL AND y1 IS NOT NULL THEN e0 + (e1 - e0) * (year - y0) / (y1 - y0)
+       WHEN y0 IS NOT NULL THEN e0
+       ELSE e1 END AS reg_quality,
+  e IS NULL AS was_missing
+FROM w
+"""

@@ -36,6 +36,7 @@ CASES = [
     ("source_overlap_counts", C.source_overlap_counts, C.SOURCE_OVERLAP_COUNTS_SQL, False),
     ("yearly_income_transitions", C.yearly_income_transitions,
      C.YEARLY_INCOME_TRANSITIONS_SQL, False),
+    ("governance_series", C.governance_series, C.GOVERNANCE_SERIES_SQL, False),
 ]
 
 
