@@ -420,3 +420,32 @@ CORRELATION_MATRIX_SQL = (
     + " UNION ALL ".join(
         f"SELECT '{a}' AS var1, '{b}' AS var2, corr({a}, {b}) AS r FROM c"
         for a in MODEL_VARIABLES for b in MODEL_VARIABLES))
+
+COUNTRY_MEANS_ON_SHAPES_SQL = f"""
+WITH a AS ({_ANALYSIS_SELECT}),
+m AS (SELECT country, avg(GINI) AS mean_gini, avg(GDP) AS mean_gdp, avg(REC) AS mean_rec
+      FROM a GROUP BY country)
+SELECT s.name, s.iso_code, s.geometry, m.mean_gini, m.mean_gdp, m.mean_rec
+FROM area_shapes AS s LEFT JOIN m ON s.name = m.country
+"""
+
+_LAGGED = ["REC", "GDP", "CARBON"]
+
+LAGGED_DIFFERENCES_SQL = (
+    f"WITH a AS ({_ANALYSIS_SELECT}), "
+    "p AS (SELECT country, year, "
+    + ", ".join(f"CASE WHEN count(*) = 1 THEN any_value({v}) END AS {v}" for v in _LAGGED)
+    + " FROM a GROUP BY country, year) SELECT a.country, a.year, "
+    + ", ".join(
+        f"p.{v} AS {v}_lag1, a.{v} - p.{v} AS {v}_diff, "
+        f"CASE WHEN a.{v} > 0 AND p.{v} > 0 THEN ln(a.{v}) - ln(p.{v}) END AS {v}_dlog"
+        for v in _LAGGED)
+    + " FROM a LEFT JOIN p ON a.country = p.country AND a.year - 1 = p.year")
+
+SIMPLE_IMPUTATION_SQL = f"""
+WITH a AS ({_ANALYSIS_SELECT})
+SELECT country, year,
+  coalesce(ENERGY_INTENSITY, (SELECT avg(ENERGY_INTENSITY) FROM a)) AS ENERGY_INTENSITY,
+  coalesce(REG_QUALITY, (SELECT median(REG_QUALITY) FROM a)) AS REG_QUALITY
+FROM a
+"""

@@ -24,6 +24,9 @@ CASES = [
     ("panel_dimensions", A.panel_dimensions, A.PANEL_DIMENSIONS_SQL, False),
     ("summary_stats", A.summary_stats, A.SUMMARY_STATS_SQL, False),
     ("correlation_matrix", A.correlation_matrix, A.CORRELATION_MATRIX_SQL, False),
+    ("country_means_on_shapes", A.country_means_on_shapes, A.COUNTRY_MEANS_ON_SHAPES_SQL, False),
+    ("lagged_differences", A.lagged_differences, A.LAGGED_DIFFERENCES_SQL, False),
+    ("simple_imputation", A.simple_imputation, A.SIMPLE_IMPUTATION_SQL, False),
     ("indicator_long_series", C.indicator_long_series, C.INDICATOR_LONG_SERIES_SQL, False),
     ("clean_governance_table", C.clean_governance_table, C.CLEAN_GOVERNANCE_TABLE_SQL, False),
     ("duplicate_key_counts", C.duplicate_key_counts, C.DUPLICATE_KEY_COUNTS_SQL, False),
