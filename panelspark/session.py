@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from the
 # sizes it measures (broadcast only when a side is proven small at run time)
@@ -59,3 +59,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder, unique to this run."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/panelspark/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """Cut the lineage: write the table to a new folder of this run and read it back.
+
+    A written Parquet table keeps file statistics, so later joins and windows
+    are planned from real sizes, and a lost executor restarts from the table.
+    Without a shared folder configured the table is only cached.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        path = run_folder(spark, name)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+    return df.persist()
