@@ -29,6 +29,7 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 WIDTH = 5  # bytes of a token inside its bucket
 IN_BUCKET = 2_000_000  # tokens that are counted in one task
+LEAST_BUCKETS = 64  # so that a set is cut into about as many pieces in a small table as in a larger one
 IN_GROUP = 4_000  # nodes of one connected part that are compared in one task
 _random = np.random.default_rng(20)
 BYTES = _random.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
@@ -261,7 +262,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wor
     """
     named = settle(nodes_of(docs, doc_id, text, words), "nodes")
     total = named.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(8, ceil(total / IN_BUCKET))
+    buckets = max(LEAST_BUCKETS, ceil(total / IN_BUCKET))
     counted = into_buckets(docs, text, words, buckets).groupBy("bucket").applyInArrow(
         shared_tokens, "node long, size int, bucket int, tokens binary, having binary")
     whole = counted.groupBy("node").agg(
