@@ -18,35 +18,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_TINY = 1e-300
-_EPS = 1e-15
-_MAX_TERMS = 500
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_TERMS + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """1 / (1 + d1 / (1 + d2 / ...)), the continued fraction of the incomplete beta function.
+
+    With s = a + 2m, its parts are d(2m) = m (b - m) x / ((s - 1) s) and
+    d(2m+1) = -(a + m) (a + b + m) x / (s (s + 1)). It is evaluated from the inside;
+    the depth grows with the root of the parameters, as its convergence does.
+    """
+    value = 1.0
+    for m in range(40 + int(6 * math.sqrt(max(a, b))), -1, -1):
+        s = a + 2 * m
+        value = 1.0 - (a + m) * (a + b + m) * x / (s * (s + 1) * value)
+        if m:
+            value = 1.0 + m * (b - m) * x / ((s - 1) * s * value)
+    return 1.0 / value
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -60,8 +45,8 @@ def betainc(a: float, b: float, x: float) -> float:
     log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
                  + a * math.log(x) + b * math.log1p(-x))
     if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cf(b, a, 1.0 - x) / b
+        return math.exp(log_front) * _beta_fraction(a, b, x) / a
+    return 1.0 - math.exp(log_front) * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def gammaincc(a: float, x: float) -> float:
@@ -71,32 +56,18 @@ def gammaincc(a: float, x: float) -> float:
     if x <= 0.0:
         return 1.0
     log_front = -x + a * math.log(x) - math.lgamma(a)
+    depth = 60 + int(8 * math.sqrt(max(a, x)))
     if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(_MAX_TERMS * 4):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_front))
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_TERMS * 4):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return math.exp(log_front) * h
+        # The lower function is a power series: sum of x^n / (a (a + 1) ... (a + n)).
+        series = 1.0
+        for n in range(2 * depth, 0, -1):
+            series = 1.0 + series * x / (a + n)
+        return max(0.0, 1.0 - math.exp(log_front) * series / a)
+    # The upper function is a continued fraction with parts n (a - n) / (x + 2n + 1 - a + ...).
+    fraction = x + 2 * depth + 1 - a
+    for n in range(depth, 0, -1):
+        fraction = x + 2 * n - 1 - a + n * (a - n) / fraction
+    return math.exp(log_front) / fraction
 
 
 def _finite(*values) -> bool:

@@ -94,8 +94,8 @@ def _trimmed_means(long: DataFrame, by: Sequence[str], counts: DataFrame,
 def describe(df: DataFrame, cols: Sequence[str], trim: float = 0.1) -> DataFrame:
     """Full descriptive table per column with small-sample shape statistics and Jarque-Bera."""
     long = melt(df, cols)
-    base = long.groupBy("variable").agg(
-        F.count("*").alias("n"), F.avg("value").alias("mean"),
+    base = melt(df, cols, keep_null=True).groupBy("variable").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"), F.min("value").alias("min"),
         F.max("value").alias("max"), F.var_pop("value").alias("_vp"),
         F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2"))
@@ -108,7 +108,7 @@ def describe(df: DataFrame, cols: Sequence[str], trim: float = 0.1) -> DataFrame
     mad = exact_quantiles(dev, ["variable"], "value", [0.5]).select(
         "variable", (F.col("quantile") * 1.4826).alias("mad"))
     trimmed = _trimmed_means(long, ["variable"], base.select("variable", "n"), trim)
-    n = F.col("n").cast("double")
+    n = F.when(F.col("n") > 0, F.col("n").cast("double"))  # a column without values has only its n
     g1, g2 = _shape(F.col("n"), F.col("_vp"), F.col("_g1"), F.col("_g2"))
     jb = n * (g1 * g1 / 6 + g2 * g2 / 24)
     out = (base.join(med, "variable", "left").join(trimmed, "variable", "left")
@@ -123,9 +123,9 @@ def describe(df: DataFrame, cols: Sequence[str], trim: float = 0.1) -> DataFrame
 
 def jarque_bera(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """JB = n (g1^2/6 + g2^2/24) and p = exp(-JB/2) per group and column."""
-    long = melt(df, cols, ids=by)
+    long = melt(df, cols, ids=by, keep_null=True)
     stats = long.groupBy(*by, "variable").agg(
-        F.count("*").alias("n"), F.var_pop("value").alias("_vp"),
+        F.count("value").alias("n"), F.var_pop("value").alias("_vp"),
         F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2"))
     g1, g2 = _shape(F.col("n"), F.col("_vp"), F.col("_g1"), F.col("_g2"))
     jb = F.col("n") * (g1 * g1 / 6 + g2 * g2 / 24)
@@ -178,9 +178,10 @@ def boxplot_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) ->
     outliers = (join_null_safe(long, whiskers.select(*keys, "lower", "upper"), keys, "inner")
                 .groupBy(*keys).agg(F.count_if((v < F.col("lower")) | (v > F.col("upper")))
                                     .alias("n_outliers")))
-    return join_null_safe(whiskers, outliers, keys, "left").select(
-        *keys, F.col("n").cast("long"), "q1", "median", "q3", "lower", "upper",
-        F.col("n_outliers").cast("long"))
+    every = melt(df, cols, ids=by, keep_null=True).select(*keys).distinct()
+    return join_null_safe(every, join_null_safe(whiskers, outliers, keys, "left"), keys, "left").select(
+        *keys, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "q1", "median", "q3", "lower", "upper",
+        F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers"))
 
 
 def linear_smooth(df: DataFrame, x: str, y: str, by: Sequence[str], points: int = 80,
@@ -210,53 +211,17 @@ def linear_smooth(df: DataFrame, x: str, y: str, by: Sequence[str], points: int
                        (fit - band).alias("lower"), (fit + band).alias("upper"))
 
 
-def pretty_breaks(lo: float, hi: float, n: int, min_n: int = 1) -> list[float]:
-    """Rounded equally spaced breaks covering [lo, hi] (the classic 'pretty' rule).
+def round_breaks(lo: float, hi: float, bins: int) -> list[float]:
+    """Evenly spaced edges around [lo, hi], about ``bins`` bins apart.
 
-    Units are 1, 2, 5 or 10 times a power of ten, with a bias towards larger
-    units (1.5 for 2 and 10, 2.75 for 5), as histogram breaks are chosen.
+    The width is the smallest of 1, 2 and 5 times a power of ten that covers
+    the range in at most ``bins`` bins, and every edge is a multiple of it.
     """
-    h, h5, eps = 1.5, 0.5 + 1.5 * 1.5, 1e-10
-    dx = hi - lo
-    if dx == 0 and hi == 0:
-        cell, small = 1.0, True
-    else:
-        cell = max(abs(lo), abs(hi))
-        u = 1 + (1 / (1 + h) if h5 >= 1.5 * h + 0.5 else 1.5 / (1 + h5))
-        u *= max(1, n) * 2.220446049250313e-16
-        small = dx < cell * u * 3
-    if small:
-        if cell > 10:
-            cell = 9 + cell / 10
-        cell *= 0.75
-        if min_n > 1:
-            cell /= min_n
-    else:
-        cell = dx / n if n > 1 else dx
-    base = 10.0 ** math.floor(math.log10(cell))
-    unit = base
-    if 2 * base - cell < h * (cell - unit):
-        unit = 2 * base
-        if 5 * base - cell < h5 * (cell - unit):
-            unit = 5 * base
-            if 10 * base - cell < h * (cell - unit):
-                unit = 10 * base
-    ns = math.floor(lo / unit + 1e-7)
-    nu = math.ceil(hi / unit - 1e-7)
-    while ns * unit > lo + eps * unit:
-        ns -= 1
-    while nu * unit < hi - eps * unit:
-        nu += 1
-    k = int(0.5 + nu - ns)
-    if k < min_n:
-        k = min_n - k
-        if ns >= 0:
-            nu += k // 2
-            ns -= k // 2 + k % 2
-        else:
-            ns -= k // 2
-            nu += k // 2 + k % 2
-    return [float(round(i * unit, 12)) for i in range(int(ns), int(nu) + 1)]
+    least = (hi - lo) / max(1, bins) or max(abs(lo), 1.0) / 10
+    power = 10.0 ** math.floor(math.log10(least))
+    width = next(m * power for m in (1, 2, 5, 10) if m * power >= least * (1 - 1e-12))
+    first, last = math.floor(lo / width), math.ceil(hi / width)
+    return [round(i * width, 12) for i in range(first, max(last, first + 1) + 1)]
 
 
 def histogram(df: DataFrame, col: str, breaks: Sequence[float] | None = None,
@@ -264,7 +229,7 @@ def histogram(df: DataFrame, col: str, breaks: Sequence[float] | None = None,
     """Counts in right-closed bins (the first also closed on the left).
 
     Without ``breaks`` the bin count follows Sturges (ceil(log2 n) + 1) and the
-    breaks are rounded by ``pretty_breaks``. Returns bin, lower, upper, mid,
+    breaks are rounded by ``round_breaks``. Returns bin, lower, upper, mid,
     count and density (count / (n * width)).
     """
     v = nan_to_null(F.col(col).cast("double"))
@@ -276,7 +241,7 @@ def histogram(df: DataFrame, col: str, breaks: Sequence[float] | None = None,
             breaks = [0.0, 1.0]
         else:
             k = math.ceil(math.log2(row["n"]) + 1)
-            breaks = pretty_breaks(row["lo"], row["hi"], k)
+            breaks = round_breaks(row["lo"], row["hi"], k)
     edges = [float(b) for b in breaks]
     nb = len(edges) - 1
     idx = None
@@ -299,14 +264,12 @@ def histogram(df: DataFrame, col: str, breaks: Sequence[float] | None = None,
 
 
 def kernel_density(df: DataFrame, col: str, by: Sequence[str], points: int = 512,
-                   cut: float = 3.0, reach: float = 8.0) -> DataFrame:
+                   cut: float = 3.0) -> DataFrame:
     """Gaussian kernel density per group on an even grid from min - 3h to max + 3h.
 
     Bandwidth h = 0.9 min(sd, IQR/1.34) n^-0.2 (sd when that is 0). Repeated
-    values are counted once with a weight, and each distinct value adds to the
-    grid points within ``reach`` bandwidths only (beyond that the Gaussian
-    kernel is below 1e-14 of its peak), so the work grows with distinct
-    values, not with grid x rows.
+    values are counted once with a weight, and each distinct value adds to
+    every grid point, so the work grows with distinct values, not with rows.
     """
     by = list(by)
     x = nan_to_null(F.col(col).cast("double"))
@@ -325,11 +288,7 @@ def kernel_density(df: DataFrame, col: str, by: Sequence[str], points: int = 512
     distinct = values.groupBy(*by, "value").agg(F.count("*").alias("_w"))
     p = params.select(*by, "n", "_h", "_lo", "_step")
     near = join_null_safe(distinct, p, by, "inner")
-    first = F.greatest(F.ceil((F.col("value") - reach * F.col("_h") - F.col("_lo")) / F.col("_step")),
-                       F.lit(0)).cast("int")
-    last = F.least(F.floor((F.col("value") + reach * F.col("_h") - F.col("_lo")) / F.col("_step")),
-                   F.lit(points - 1)).cast("int")
-    near = near.select("*", F.explode(F.sequence(first, last)).alias("_i"))
+    near = near.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i"))
     gx = F.col("_lo") + F.col("_i") * F.col("_step")
     z = (gx - F.col("value")) / F.col("_h")
     kern = F.col("_w") * F.exp(-0.5 * z * z) / (math.sqrt(2 * math.pi) * F.col("_h"))
@@ -359,16 +318,15 @@ def scatter_matrix_bins(df: DataFrame, cols: Sequence[str], bins: int = 20) -> D
         elif hi == lo:
             b = F.when(F.col(c).isNotNull(), F.lit(1))
         else:
-            b = F.least(F.lit(bins), 1 + F.floor(bins * (F.col(c) - lo) / (hi - lo))).cast("int")
+            b = F.when(F.col(c).isNotNull(), F.least(
+                F.lit(bins), 1 + F.floor(bins * (F.col(c) - lo) / (hi - lo))).cast("int"))
         bin_cols.append(b.alias(f"b{i}"))
-    tuples = clean.select(*bin_cols).groupBy(*[f"b{i}" for i in range(len(cols))]).agg(
-        F.count("*").alias("_n"))
     pairs = [F.struct(F.lit(cx).alias("var_x"), F.lit(cy).alias("var_y"),
                       F.col(f"b{i}").alias("bin_x"), F.col(f"b{j}").alias("bin_y"))
              for i, cx in enumerate(cols) for j, cy in enumerate(cols) if i != j]
-    exploded = tuples.select("_n", F.explode(F.array(*pairs)).alias("_p")).select("_n", "_p.*")
+    exploded = clean.select(*bin_cols).select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
     return (exploded.where(F.col("bin_x").isNotNull() & F.col("bin_y").isNotNull())
-            .groupBy("var_x", "var_y", "bin_x", "bin_y").agg(F.sum("_n").cast("long").alias("n")))
+            .groupBy("var_x", "var_y", "bin_x", "bin_y").agg(F.count("*").alias("n")))
 
 
 def _pairs(cols: Sequence[str]):

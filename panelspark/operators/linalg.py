@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelspark.operators.joins import join_null_safe
+
 COND_LIMIT = 1e12
 
 
@@ -211,7 +213,9 @@ def grouped_ols(df: DataFrame, by: Sequence[str], y: str, xs: Sequence[str],
     k = len(cols)
     terms = ([intercept_name] if intercept else []) + list(xs)
     need = min_rows if min_rows is not None else len(terms) + 1
-    stats = grouped_moments(complete_rows(df, cols), by, cols)
+    # Groups without a complete row are reported too.
+    stats = join_null_safe(df.select(*by).distinct(), grouped_moments(complete_rows(df, cols), by, cols), by, "left") \
+        .withColumn("_rows", F.coalesce("_rows", F.lit(0)))
     key_fields = [stats.schema[b] for b in by]
     schema = T.StructType(key_fields + GROUP_FIT_FIELDS)
     extra_terms = list(extra(None)) if extra is not None else []

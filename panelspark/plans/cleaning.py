@@ -23,9 +23,10 @@ from panelspark.functions.labels import classify
 from panelspark.functions.numbers import DECIMAL_PATTERN, nan_to_null, read_number, scrub_number
 from panelspark.operators.aggregates import stable_class, transition_flags
 from panelspark.operators.columns import recode_values
-from panelspark.operators.missing import gap_counts, impute_cascade
+from panelspark.operators.missing import impute_cascade
 from panelspark.operators.windows import interpolate_linear
 from panelspark.panel import Panel
+from panelspark.session import settle, shared_dir
 from panelspark.sources.files import write_snapshot
 from panelspark.sources.tables import read_table, require_columns
 
@@ -164,26 +165,37 @@ def _join_inequality_governance(main: DataFrame, ineq: DataFrame, reg: DataFrame
             .join(reg, on=["country", "year"], how="left"))
 
 
-def _report_gaps(df: DataFrame, filled: DataFrame, cols) -> dict[str, dict[str, int]]:
-    before, after = gap_counts(df, cols), gap_counts(filled, cols)
-    log.info("gap cells before filling %s, after %s", before, after)
-    return {"before": before, "after": after}
+MEASURES = ["co2", "gdp_per_capita", "renew_energy_cons", "energy_intensity", "foreign_direct_inv",
+            "labour_force_total", "trade", "urban", "gini_disp", "reg_quality"]
 
 
-def income_panel(wide: DataFrame, plain: DataFrame, gov: DataFrame, ineq: DataFrame,
-                 excluded: DataFrame) -> DataFrame:
-    """The gap-free country-year panel with stable income classes."""
+def report_gaps(joined: DataFrame, panel: DataFrame) -> dict[str, tuple[int, int]]:
+    """Log and return, for every measure, how many cells of the panel were filled and how many are still empty."""
+    def observed(df: DataFrame):
+        inside = df.where(F.col("year").between(*FINAL_PERIOD))
+        return inside.agg(F.count("*").alias("rows"), *[F.count(nan_to_null(c)).alias(c) for c in MEASURES]).first()
+
+    before, after = observed(joined), observed(panel)
+    gaps = {c: (after[c] - before[c], after["rows"] - after[c]) for c in MEASURES}
+    log.info("cells filled and still empty: %s", gaps)
+    return gaps
+
+
+def income_sources(wide: DataFrame, plain: DataFrame, gov: DataFrame, ineq: DataFrame,
+                   excluded: DataFrame) -> DataFrame:
+    """All sources joined by country and year, with stable income classes and the gaps still in."""
     merged = merge_sources(indicator_long(wide, plain))
     classes = stable_class(merged, PANEL, "gdp", CLASS_PERIOD)
     main = merged.join(classes, on="country", how="left")
     main = exclude_names(main, excluded).where(F.col("year").between(*PANEL_PERIOD))
     main = _years_available(main).drop(*DROPPED_SOURCES).withColumnsRenamed(PANEL_NAMES)
-    joined = _join_inequality_governance(main, covered_inequality(ineq, excluded),
-                                         regulatory_quality(gov))
-    numeric = ["co2", "gdp_per_capita", "renew_energy_cons", "energy_intensity",
-               "foreign_direct_inv", "labour_force_total", "trade", "urban", "avg_gdp",
-               "years_available", "gini_disp", "reg_quality"]
-    filled = impute_cascade(joined, PANEL, numeric)
+    return _join_inequality_governance(main, covered_inequality(ineq, excluded),
+                                       regulatory_quality(gov))
+
+
+def income_panel(joined: DataFrame) -> DataFrame:
+    """The gap-free country-year panel from the joined sources."""
+    filled = impute_cascade(joined, PANEL, [*MEASURES, "avg_gdp", "years_available"])
     out = (filled.where(F.col("year").between(*FINAL_PERIOD))
            .withColumn("income_level_stable", classify("avg_gdp"))
            .withColumn("income_level", F.coalesce("income_level", "income_level_stable")))
@@ -193,9 +205,9 @@ def income_panel(wide: DataFrame, plain: DataFrame, gov: DataFrame, ineq: DataFr
                       "reg_quality", "was_missing", "income_level_stable")
 
 
-def income_panel_dynamic(wide: DataFrame, plain: DataFrame, gov: DataFrame, ineq: DataFrame,
-                         excluded: DataFrame) -> DataFrame:
-    """Variant panel: yearly income class per row, transition flag, working coverage rule."""
+def income_sources_dynamic(wide: DataFrame, plain: DataFrame, gov: DataFrame, ineq: DataFrame,
+                           excluded: DataFrame) -> DataFrame:
+    """Variant: yearly income class per row, transition flag, working coverage rule, gaps still in."""
     merged = merge_sources(indicator_long(wide, plain))
     dynamic = merged.withColumn("income_level_dynamic", classify("gdp"))
     stable = stable_class(merged, PANEL, "gdp", CLASS_PERIOD,
@@ -208,12 +220,13 @@ def income_panel_dynamic(wide: DataFrame, plain: DataFrame, gov: DataFrame, ineq
             & (F.col("years_available") < MIN_COVERAGE))
     main = (main.where(~F.coalesce(thin, F.lit(False))).drop(*DROPPED_SOURCES)
             .withColumnsRenamed(PANEL_NAMES))
-    joined = _join_inequality_governance(main, covered_inequality(ineq, excluded),
-                                         regulatory_quality(gov))
-    numeric = ["co2", "gdp_per_capita", "renew_energy_cons", "energy_intensity",
-               "foreign_direct_inv", "labour_force_total", "trade", "urban",
-               "years_available", "gini_disp", "reg_quality"]
-    filled = impute_cascade(joined, PANEL, numeric)
+    return _join_inequality_governance(main, covered_inequality(ineq, excluded),
+                                       regulatory_quality(gov))
+
+
+def income_panel_dynamic(joined: DataFrame) -> DataFrame:
+    """The gap-free panel with yearly classes from the joined sources."""
+    filled = impute_cascade(joined, PANEL, [*MEASURES, "years_available"])
     return filled.select("country", "year", "co2", "gdp_per_capita", "renew_energy_cons",
                          "energy_intensity", "foreign_direct_inv", "labour_force_total",
                          "trade", "urban", "income_level_dynamic", "income_level_stable",
@@ -229,7 +242,7 @@ def write_income_panel(spark: SparkSession, panel: DataFrame, output_root: str,
     so a stopped run never leaves half an output in place. Returns the folder
     and the written table read back.
     """
-    path = write_snapshot(panel.coalesce(1) if fmt == "csv" else panel, output_root, fmt)
+    path = write_snapshot(panel, output_root, fmt)
     if fmt == "csv":
         back = (spark.read.option("header", True).option("nullValue", "NA")
                 .schema(panel.schema).csv(path))
@@ -238,23 +251,18 @@ def write_income_panel(spark: SparkSession, panel: DataFrame, output_root: str,
     return path, back
 
 
-def gap_report(spark: SparkSession, data_dir: str) -> dict[str, dict[str, int]]:
-    """Null cells of the panel's numeric columns before and after gap filling."""
-    t = _tables(spark, data_dir)
-    panel = income_panel(*t)
-    cols = ["co2", "gdp_per_capita", "renew_energy_cons", "energy_intensity",
-            "foreign_direct_inv", "labour_force_total", "trade", "urban", "gini_disp",
-            "reg_quality"]
-    merged = merge_sources(indicator_long(t[0], t[1])).withColumnsRenamed(PANEL_NAMES)
-    unfilled = merged.where(F.col("year").between(*FINAL_PERIOD)).join(
-        panel.select("country", "year"), on=["country", "year"], how="right")
-    unfilled = unfilled.join(covered_inequality(t[3], t[4]).groupBy("country", "year")
-                             .agg(F.avg("gini_disp").alias("gini_disp")),
-                             on=["country", "year"], how="left")
-    unfilled = unfilled.join(regulatory_quality(t[2]).where(~F.col("was_missing"))
-                             .select("country", "year", "reg_quality"),
-                             on=["country", "year"], how="left")
-    return _report_gaps(unfilled, panel, cols)
+def _build(spark: SparkSession, joined: DataFrame, fill, name: str, fmt: str,
+           output_root: str | None) -> DataFrame:
+    """Write the joined sources once, fill their gaps, write the panel and report the filled cells.
+
+    Without ``output_root`` and without a shared folder there is nowhere to write, and the panel is only returned.
+    """
+    joined = settle(joined, "joined_sources")
+    panel = fill(joined)
+    if output_root or spark.conf.get("spark.checkpoint.dir", None):
+        _, panel = write_income_panel(spark, panel, output_root or f"{shared_dir(spark)}/{name}", fmt)
+    report_gaps(joined, panel)
+    return panel
 
 
 # -- jobs --------------------------------------------------------------------
@@ -333,22 +341,15 @@ def inequality_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_income_panel(spark: SparkSession, data_dir: str,
                        output_root: str | None = None) -> DataFrame:
-    """The clean panel; with ``output_root`` it is also written as a CSV snapshot."""
-    panel = income_panel(*_tables(spark, data_dir))
-    if output_root is None:
-        return panel
-    _, back = write_income_panel(spark, panel, output_root)
-    return back
+    """The clean panel, written as a new CSV snapshot below ``output_root`` (default: in the shared folder)."""
+    return _build(spark, income_sources(*_tables(spark, data_dir)), income_panel, "income_panel", "csv", output_root)
 
 
 def build_income_panel_dynamic(spark: SparkSession, data_dir: str,
                                output_root: str | None = None) -> DataFrame:
-    """The variant panel; with ``output_root`` it is also written as a Parquet snapshot."""
-    panel = income_panel_dynamic(*_tables(spark, data_dir))
-    if output_root is None:
-        return panel
-    _, back = write_income_panel(spark, panel, output_root, fmt="parquet")
-    return back
+    """The variant with yearly classes, written as a new Parquet snapshot in the same way."""
+    return _build(spark, income_sources_dynamic(*_tables(spark, data_dir)), income_panel_dynamic,
+                  "income_panel_dynamic", "parquet", output_root)
 
 
 def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
