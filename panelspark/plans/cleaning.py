@@ -329,8 +329,10 @@ def clean_governance_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def governance_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regulatory quality per country and year over 1993-2002 plus observed years."""
-    return regulatory_quality(read_table(spark, data_dir, "governance"))
+    """Regulatory quality per country and year over 1993-2002 plus observed years; logs how many cells were filled."""
+    series = settle(regulatory_quality(read_table(spark, data_dir, "governance")), "governance_series")
+    log.info("interpolated cells: %d", series.where("was_missing").count())
+    return series
 
 
 def inequality_series(spark: SparkSession, data_dir: str) -> DataFrame:

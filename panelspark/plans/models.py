@@ -394,18 +394,23 @@ def pooled_ardl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_mean_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Common long-run effects of GDP and CARBON on REC; mean adjustment speed across countries."""
+    """Common long-run effects of GDP and CARBON on REC; mean adjustment speed across countries.
+
+    The last rows tell how many countries entered the estimate and how many have too few years for it.
+    """
     xs = ["GDP", "CARBON"]
     frame = _ardl_frame(spark, data_dir, xs)
     from panelspark.operators.dynamic import pooled_mean_group_fit
     theta, se, per_entity, _ = pooled_mean_group_fit(
         frame, "country", "dREC", "REC_lag1", [f"{x}_lag1" for x in xs], [f"d{x}" for x in xs])
     table = coefficient_table(spark, [f"{x}_long_run" for x in xs], theta, se, None)
-    phi = per_entity.where(F.col("phi").isNotNull()).agg(
-        F.avg("phi").alias("m"), F.stddev_samp("phi").alias("s"), F.count("*").alias("n")).first()
+    phi = per_entity.agg(F.avg("phi").alias("m"), F.stddev_samp("phi").alias("s"), F.count("phi").alias("n"),
+                         F.count_if(F.col("status") == "too_short").alias("short")).first()
     phi_se = phi["s"] / math.sqrt(phi["n"]) if phi["n"] and phi["s"] is not None else None
     adj = coefficient_table(spark, ["adjustment_speed"], [phi["m"]], [phi_se], None)
-    return table.unionByName(adj)
+    counts = [("countries", float(phi["n"]), None, None, None),
+              ("countries_too_short", float(phi["short"]), None, None, None)]
+    return table.unionByName(adj).unionByName(spark.createDataFrame(counts, COEF_SCHEMA))
 
 
 def _gmm(spark: SparkSession, data_dir: str):
