@@ -267,7 +267,7 @@ def _build(spark: SparkSession, joined: DataFrame, fill, name: str, fmt: str,
 
 # -- jobs --------------------------------------------------------------------
 
-def _tables(spark: SparkSession, data_dir: str):
+def source_tables(spark: SparkSession, data_dir: str):
     return (read_table(spark, data_dir, "wide_indicators"),
             read_table(spark, data_dir, "plain_indicators"),
             read_table(spark, data_dir, "governance"),
@@ -344,13 +344,13 @@ def inequality_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_income_panel(spark: SparkSession, data_dir: str,
                        output_root: str | None = None) -> DataFrame:
     """The clean panel, written as a new CSV snapshot below ``output_root`` (default: in the shared folder)."""
-    return _build(spark, income_sources(*_tables(spark, data_dir)), income_panel, "income_panel", "csv", output_root)
+    return _build(spark, income_sources(*source_tables(spark, data_dir)), income_panel, "income_panel", "csv", output_root)
 
 
 def build_income_panel_dynamic(spark: SparkSession, data_dir: str,
                                output_root: str | None = None) -> DataFrame:
     """The variant with yearly classes, written as a new Parquet snapshot in the same way."""
-    return _build(spark, income_sources_dynamic(*_tables(spark, data_dir)), income_panel_dynamic,
+    return _build(spark, income_sources_dynamic(*source_tables(spark, data_dir)), income_panel_dynamic,
                   "income_panel_dynamic", "parquet", output_root)
 
 

@@ -401,7 +401,7 @@ def pooled_mean_group(spark: SparkSession, data_dir: str) -> DataFrame:
     xs = ["GDP", "CARBON"]
     frame = _ardl_frame(spark, data_dir, xs)
     from panelspark.operators.dynamic import pooled_mean_group_fit
-    theta, se, per_entity, _ = pooled_mean_group_fit(
+    theta, se, per_entity, _, _ = pooled_mean_group_fit(
         frame, "country", "dREC", "REC_lag1", [f"{x}_lag1" for x in xs], [f"d{x}" for x in xs])
     table = coefficient_table(spark, [f"{x}_long_run" for x in xs], theta, se, None)
     phi = per_entity.agg(F.avg("phi").alias("m"), F.stddev_samp("phi").alias("s"), F.count("phi").alias("n"),
@@ -413,6 +413,48 @@ def pooled_mean_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.unionByName(adj).unionByName(spark.createDataFrame(counts, COEF_SCHEMA))
 
 
+LONG_RUN_SCHEMA = ("term string, mg_estimate double, mg_std_error double, pmg_estimate double, "
+                   "pmg_std_error double, n_entities long, hausman double, p_value double, chosen string")
+
+
+def long_run_choice(frame: DataFrame, y: str, xs) -> DataFrame:
+    """Long-run effects of ``xs`` on ``y`` by mean group and pooled mean group, and the Hausman choice between them.
+
+    Both use the countries whose own error-correction regression can be solved
+    and has more years than it could fit exactly. The pooled estimate is chosen
+    unless the two differ significantly at 5%.
+    """
+    from panelspark.operators.dynamic import long_run_effects, pooled_mean_group_fit
+    spark, xs = frame.sparkSession, list(xs)
+    cells = complete_rows(frame, [y, *xs]).groupBy("country", "year").agg(*[F.avg(c).alias(c) for c in [y, *xs]])
+    rows = cells.withColumns({
+        "_dy": F.col(y) - lag_expr(y, PANEL, 1), "_y1": lag_expr(y, PANEL, 1),
+        **{f"_d{x}": F.col(x) - lag_expr(x, PANEL, 1) for x in xs}})
+    variables = "country", "_dy", "_y1", xs, [f"_d{x}" for x in xs]
+    own = long_run_effects(rows, *variables).persist()
+    k = len(xs)
+    got = own.agg(F.count("*"), *[F.avg(F.col("theta")[i]) for i in range(k)], *[
+        F.covar_samp(F.col("theta")[i], F.col("theta")[j]) for i in range(k) for j in range(k)]).first()
+    n = got[0]
+    if n < 2:
+        return spark.createDataFrame([(x, None, None, None, None, n, None, None, None) for x in xs], LONG_RUN_SCHEMA)
+    mg, v_mg = np.array(got[1:1 + k]), np.array(got[1 + k:]).reshape(k, k) / n
+    pmg, se, _, _, v_pmg = pooled_mean_group_fit(rows.join(own.select("country"), "country", "left_semi"), *variables)
+    own.unpersist()
+    gap, between = mg - pmg, v_mg - v_pmg
+    stat = float(gap @ np.linalg.solve(between, gap)) if np.linalg.matrix_rank(between) == k else None
+    p = None if stat is None else 1.0 if stat <= 0 else float(chi2_upper(stat, k))
+    chosen = "MG" if p is not None and p < 0.05 else "PMG"
+    return spark.createDataFrame([
+        (x, float(mg[i]), math.sqrt(v_mg[i, i]), float(pmg[i]), float(se[i]), n, stat, p, chosen)
+        for i, x in enumerate(xs)], LONG_RUN_SCHEMA)
+
+
+def final_long_run_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-run effects of GDP and CARBON on REC, and whether countries may share them."""
+    return long_run_choice(model_frame(spark, data_dir), RESPONSE, ["GDP", "CARBON"])
+
+
 def _gmm(spark: SparkSession, data_dir: str):
     from panelspark.operators.gmm import system_gmm as fit_system_gmm
     return fit_system_gmm(model_frame(spark, data_dir), "country", "year", RESPONSE,
