@@ -103,18 +103,24 @@ def train_network(x: np.ndarray, y: np.ndarray, hidden: int, rounds: int, decay:
     return layers[0], layers[1]
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", sample: int = 3000, size: int = 48,
-                hidden: int = 24, rounds: int = 700, seed: int = 0) -> QualityModel:
-    """Learn from at most about ``sample`` labelled rows, half of each label if there are enough.
-
-    Rows with a null label are left out; null texts count as empty. A fifth of
-    the rows trains nothing but the temperature that makes scores probabilities.
+def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
+                sample: int = 3000, size: int = 48, hidden: int = 24, rounds: int = 700, seed: int = 0) -> QualityModel:
+    """Learn from at most about ``sample`` labelled documents, half of each label if there are enough.
+
+    ``labels`` has the label (0 or 1) of some documents by ``doc_id``; rows with
+    another or null label or a null id are left out, and null texts count as
+    empty. The sample is drawn from the labels, so only its own texts leave the
+    scan. A fifth of it trains nothing but the temperature that makes scores
+    probabilities.
     """
-    rows = labelled.select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label")) \
-        .where("label in (0, 1)")
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    marked = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")) \
+        .where("label in (0, 1) and id is not null")
+    counts = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
     share = F.when(F.col("label") == 1, sample / 2 / counts.get(1, 1)).otherwise(sample / 2 / counts.get(0, 1))
-    got = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).limit(2 * sample).collect()
+    # The limit bounds what is broadcast; the hash alone already picks about half as many.
+    chosen = marked.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003).limit(2 * sample)
+    rows = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    got = rows.join(F.broadcast(chosen), "id").select("text", "label").limit(2 * sample).collect()
     got = sorted({(r["text"], r["label"]) for r in got})
     random = np.random.default_rng(seed)
     got = [got[i] for i in random.permutation(len(got))]

@@ -93,7 +93,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality; a third of the rows is held out from learning."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality").where(f"not {HELD_OUT}")
-    model = quality.fit_quality(docs.join(labels, "doc_id"))
+    model = quality.fit_quality(docs, labels)
     return quality.score_quality(docs, model).select(
         "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -150,11 +150,11 @@ def test_codewords_differ_in_many_bits():
 def test_quality_of_held_out_texts(spark):
     rows = [(n, prose(n, 60) + "." if n % 3 else " ".join([prose(n, 2)] * 30), int(n % 3 > 0)) for n in range(450)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.fit_quality(docs.where("doc_id < 300"))
+    model = quality.fit_quality(docs, docs.where("doc_id < 300"))
     got = quality.score_quality(docs.where("doc_id >= 300"), model).collect()
     assert sum((r.score >= 0.5) == r.quality for r in got) / len(got) > 0.95
     assert all(0 <= r.score <= 1 for r in quality.score_quality(table(spark, ODD), model).collect())
-    assert quality.score_quality(table(spark, ["a"]), quality.fit_quality(docs.limit(0))).count() == 1
+    assert quality.score_quality(table(spark, ["a"]), quality.fit_quality(docs, docs.limit(0))).count() == 1
 
 
 def test_empty_tables_give_empty_results(spark):
