@@ -28,13 +28,16 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}}
 BORDERS = frozenset("ul ol dl table article section div body main aside nav footer header form".split())
+# Words in names of parts. A part that only has a sidebar or none isn't one.
 OTHER_WORDS = re.compile(
-    r"(?i)(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|side-?bar|breadcrumbs?|cookies?|consent|"
+    r"(?i)(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|side-?bar|breadcrumbs?|cookies?|consent|"
     r"notices?|alert|popup|modal|comments?|replies|disqus|related|recommend\w*|share|social|subscribe|newsletter|"
-    r"footer|masthead|site-?header|login|search|pagination|widget)(?![a-z])")
+    r"footer|masthead|login|search|pagination|widget)(?![a-z])")
+HEADER_WORDS = re.compile(r"(?i)(?<![a-z])(site-?|page-?|top-?)?header(?![a-z])")
 MAIN_WORDS = re.compile(r"(?i)(?<![a-z])(article|content|entry|post|story|main|body)(?![a-z])")
 OTHER_TAGS = frozenset("nav aside footer form dialog menu".split())
 MAIN_TAGS = frozenset(["article", "main"])
+PAGE_TAGS = frozenset(["html", "body"])
 
 
 @dataclass
@@ -47,7 +50,11 @@ class Tree:
 
 
 class Reader(HTMLParser):
-    """Turns a page into a ``Tree``. Unclosed and stray tags end where a browser would end them."""
+    """Turns a page into a ``Tree``. Unclosed and stray tags end where a browser would end them.
+
+    What stands in a part that names itself as something else (a menu, a
+    sidebar, comments) looks different from the same elements anywhere else.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -55,7 +62,7 @@ class Reader(HTMLParser):
     def read(self, html: str | None) -> Tree:
         self.reset()
         self.tree = Tree(["page"], [-1], [None])
-        self.open: list[tuple[str, int]] = [("", 0)]
+        self.open: list[tuple[str, int, str]] = [("", 0, "")]  # tag, node, and the kind of part it stands in
         self.run: list[str] = []
         self.hidden, self.linked, self.in_link = "", 0, False
         self.feed(html or "")
@@ -73,7 +80,8 @@ class Reader(HTMLParser):
         self.run, self.linked = [], 0
 
     def add(self, look: str, text: str | None) -> int:
-        self.tree.looks.append(look)
+        inside = look != "other part" and self.open[-1][2] == "other part"
+        self.tree.looks.append(f"other {look}" if inside else look)
         self.tree.parents.append(self.open[-1][1])
         self.tree.texts.append(text)
         return len(self.tree.looks) - 1
@@ -103,14 +111,14 @@ class Reader(HTMLParser):
             if tag in ENDS:
                 self.end(ENDS[tag], BORDERS - {"body"})
             if tag not in EMPTY:
-                named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-                if tag in OTHER_TAGS or named and OTHER_WORDS.search(named):
-                    look = "other part"
-                elif tag in MAIN_TAGS or named and MAIN_WORDS.search(named):
-                    look = "main part"
-                else:
-                    look = tag
-                self.open.append((tag, self.add(look, None)))
+                named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v and tag not in PAGE_TAGS)
+                look, part = tag, self.open[-1][2]
+                header = tag == "header" or HEADER_WORDS.search(named)
+                if tag in OTHER_TAGS or OTHER_WORDS.search(named) or header and part != "main part":
+                    look = part = "other part"
+                elif tag in MAIN_TAGS or MAIN_WORDS.search(named):
+                    look, part = "main part", part or "main part"
+                self.open.append((tag, self.add(look, None), part))
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
@@ -179,8 +187,8 @@ def fit_pages(pages: DataFrame, html: str = "html", label: str | None = None, sa
     With ``label``, a column of the pages' main texts, a text is content if it
     is part of that. Without it, pages that mark their article in the source
     label themselves; others are left out. Parts that name themselves (menus,
-    adverts, comments, articles) count as seen before, so the model knows them
-    even if no labelled page has them.
+    adverts, comments, articles) and short blocks of links count as seen
+    before, so the model knows them even if no labelled page has them.
     """
     rows = pages.select(F.col(html).alias("html"), (F.col(label) if label else F.lit(None).cast("string")).alias("main"))
     share = min(1.0, sample / max(1, rows.count()))
@@ -207,7 +215,7 @@ def fit_pages(pages: DataFrame, html: str = "html", label: str | None = None, sa
     source = chosen.select(F.concat("html", F.lit("\0"), F.coalesce("main", F.lit(""))).alias("source"))
     counts = map_texts(source, "source", "seen array<string>", start) \
         .select(F.explode("seen").alias("seen")).groupBy("seen").count().collect()
-    looks = {"other part": [1000.0, 0.01], "main part": [0.01, 1000.0]}
+    looks = {"other part": [1000.0, 0.01], "main part": [0.01, 1000.0], "linked short": [20.0, 0.5]}
     follows = [[20.0, 1.0], [1.0, 20.0]]
     for r in counts:
         parent, child, look = int(r["seen"][0]), int(r["seen"][1]), r["seen"][2:]

@@ -23,6 +23,22 @@ def test_pages_lose_everything_but_the_article(spark):
     assert got == {i: f"Title {clean} {clean}" for i in range(20)} | {20: "", 21: "", 22: ""}
 
 
+def test_long_texts_of_other_parts_and_pages_without_an_article(spark):
+    # The pages are made up for the test.
+    long = "The river town has kept its market for three hundred years, and nobody there thinks of moving it now."
+    seen = f"<body><nav><ul><li><a href=/>Home</a></ul></nav><div class=ad>Buy</div><article><h1>T</h1><p>{long}</article>"
+    pages_ = [
+        f"<body class=has-sidebar><header><p>{long}</header><article><header><h1>Title</h1></header><p>{long}<aside><p>{long}</aside>"
+        f"<ul><li>one<li>two</ul></article><div id=comments><article><p>{long}</article></div><footer><p>{long}</footer>",
+        f"<div id=header><p>Slogan</div><div id=content><h1>Title</h1><p>{long}<ul><li>one<li>two</ul></div><div id=sidebar><p>{long}</div>",
+        f"<div><a href=/>Home</a> <a href=/n>News</a></div><div><h1>Title</h1><p>{long}</p><p>one<p>two</div><div><a href=/i>Imprint</a></div>",
+        f"<nav><p>{long}</nav><h1>Title</h1><p>{long}<p>one</p><p>two</p><div class=cookie-notice><p>{long}</div>"]
+    table = spark.createDataFrame([(i, seen) for i in range(50)], "page_id long, html string")
+    asked = spark.createDataFrame(list(enumerate(pages_)), "page_id long, html string")
+    got = {r.page_id: r.text for r in pages.extract_text(asked, pages.fit_pages(table)).collect()}
+    assert got == dict.fromkeys(range(4), f"Title {long} one two")
+
+
 def test_messages_give_the_marginals_of_all_labelings():
     model = pages.PageModel({"a": (-1.0, -2.0), "b": (-0.5, -3.0), "page": (-1.0, -1.0)}, [[-0.1, -2.3], [-1.2, -0.4]])
     tree = pages.Tree(["page", "a", "b", "a", "b"], [-1, 0, 1, 1, 0], [None] * 5)
