@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -298,16 +299,31 @@ def panel_quantile_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- Prais-Winsten with panel-corrected errors -------------------------------------------
 
+def _shared_periods(k: int):
+    """Worker for one pair of periods: the k x k sum over pairs of period sets, each divided by its shared periods."""
+    def weigh(sets: pd.DataFrame) -> pd.DataFrame:
+        v = sets[[f"v{i}" for i in range(k)]].to_numpy(float)
+        periods = {t: i for i, t in enumerate(sorted({t for seen in sets["_seen"] for t in seen}))}
+        has = np.zeros((len(sets), len(periods)))
+        for row, seen in enumerate(sets["_seen"]):
+            has[row, [periods[t] for t in seen]] = 1
+        total = sum(v[i:i + 1000].T @ ((1 / (has[i:i + 1000] @ has.T)) @ v) for i in range(0, len(v), 1000))
+        return pd.DataFrame({"cell": np.arange(k * k, dtype=np.int32), "value": total.ravel()})
+
+    return weigh
+
+
 def prais_winsten_fit(df: DataFrame, y: str, xs, p: Panel = PANEL):
     """Pooled regression with a common AR(1) coefficient and panel-corrected errors.
 
     rho comes from lagged pooled residuals within entity; rows are
     Prais-Winsten transformed (the first period of an entity scaled by
     sqrt(1 - rho^2)). The panel-corrected covariance uses the contemporaneous
-    residual covariance of entities: its middle term is
-    (1/T) sum over periods t, s of v_ts v_ts', v_ts = sum_i x_it u_is,
-    computed by joining each row with its entity's residual vector (one
-    value per period), so it stays linear in the number of entities.
+    residual covariance of entities, each pair's over the periods that both
+    have. With v_ts = sum of x_it u_is over the entities with one set of
+    observed periods, its middle term is the sum of v_ts w_ts' / T over
+    periods t, s and pairs of such sets that share T periods. That is linear
+    in the number of entities.
     """
     xs = list(xs)
     rows = complete_rows(df, [y, *xs]).select(p.entity, p.time, y, *xs)
@@ -336,19 +352,18 @@ def prais_winsten_fit(df: DataFrame, y: str, xs, p: Panel = PANEL):
     terms = [*xs, "_one"]
     per_entity = u.groupBy(p.entity).agg(F.map_from_entries(F.collect_list(
         F.struct(F.col(p.time), F.col("_u")))).alias("_us"))
-    periods = u.select(p.time).distinct()
-    n_periods = periods.count()
     joined = u.select(p.entity, p.time, *terms).join(per_entity, p.entity)
-    exploded = joined.select(p.time, *terms, F.explode("_us").alias("_s", "_us_val"))
-    v = exploded.groupBy(p.time, "_s").agg(
+    exploded = joined.select(F.col(p.time).alias("_t"), *terms, F.sort_array(F.map_keys("_us")).alias("_seen"),
+                             F.explode("_us").alias("_s", "_us_val"))
+    v = exploded.groupBy("_t", "_s", "_seen").agg(
         *[F.sum(F.col(t) * F.col("_us_val")).alias(f"v{i}") for i, t in enumerate(terms)])
     k = len(terms)
-    mid = v.agg(*[F.sum(F.col(f"v{i}") * F.col(f"v{j}")).alias(f"m{i}_{j}")
-                  for i in range(k) for j in range(i, k)]).first()
-    middle = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            middle[i, j] = middle[j, i] = mid[f"m{i}_{j}"] / n_periods
+    sums = v.groupBy("_t", "_s").applyInPandas(_shared_periods(k), "cell int, value double") \
+        .groupBy("cell").agg(F.sum("value")).collect()
+    middle = np.zeros(k * k)
+    for cell, value in sums:
+        middle[cell] = value
+    middle = middle.reshape(k, k)
     bread = fit.cov_unscaled
     cov = bread @ middle @ bread
     names = [*xs, "(Intercept)"]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from panelspark.operators.linalg import fit_ols, grouped_ols
-from panelspark.plans.models import within_fit
+from panelspark.plans.models import prais_winsten_fit, within_fit
 
 
 def _panel(spark, seed: int = 5):
@@ -62,3 +62,34 @@ def test_grouped_ols_fits_each_entity(spark):
         beta, *_ = np.linalg.lstsq(x, y, rcond=None)
         assert got[(e, "x1")] == pytest.approx(beta[1], rel=1e-7)
         assert got[(e, "x2")] == pytest.approx(beta[2], rel=1e-7)
+
+
+def test_panel_corrected_errors_with_gaps(spark):
+    rng = np.random.default_rng(3)
+    rows = {(e, t): (1.0 + 2 * x + u, x) for t in range(15) for u in [rng.normal()]
+            for e in range(7) for x in [rng.normal() + e] if (e, t) not in {(0, 4), (1, 4), (2, 9), (3, 0), (3, 1), (5, 14)}}
+    df = spark.createDataFrame([(f"c{e}", t, *v) for (e, t), v in rows.items()], "country string, year int, y double, x double")
+    keys = list(rows)
+    y, x = np.array([rows[k][0] for k in keys]), np.array([[rows[k][1], 1.0] for k in keys])
+    e = dict(zip(keys, y - x @ np.linalg.lstsq(x, y, rcond=None)[0]))
+    pairs = [(e[c, t], e[c, t - 1]) for c, t in keys if (c, t - 1) in e]
+    rho = sum(a * b for a, b in pairs) / sum(b * b for _, b in pairs)
+    at = {k: i for i, k in enumerate(keys)}
+
+    def moved(v):
+        return np.array([v[i] - rho * v[at[c, t - 1]] if (c, t - 1) in at else v[i] * np.sqrt(1 - rho ** 2)
+                         for i, (c, t) in enumerate(keys)])
+
+    y, x = moved(y), moved(x)
+    beta = np.linalg.lstsq(x, y, rcond=None)[0]
+    u = y - x @ beta
+    omega = np.zeros((len(keys), len(keys)))
+    for a in range(7):
+        for b in range(7):
+            both = [t for t in range(15) if (a, t) in at and (b, t) in at]
+            for t in both:
+                omega[at[a, t], at[b, t]] = sum(u[at[a, s]] * u[at[b, s]] for s in both) / len(both)
+    bread = np.linalg.inv(x.T @ x)
+    _, got, se, got_rho, _ = prais_winsten_fit(df, "y", ["x"])
+    assert got_rho == pytest.approx(rho) and got == pytest.approx(beta)
+    assert se == pytest.approx(np.sqrt(np.diag(bread @ x.T @ omega @ x @ bread)))
