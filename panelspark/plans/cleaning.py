@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from panelspark.functions.labels import classify
 from panelspark.functions.numbers import DECIMAL_PATTERN, nan_to_null, read_number, scrub_number
 from panelspark.operators.aggregates import stable_class, transition_flags
-from panelspark.operators.columns import recode_values
+from panelspark.operators.columns import clean_headers, recode_values
 from panelspark.operators.missing import impute_cascade
 from panelspark.operators.windows import interpolate_linear
 from panelspark.panel import Panel
 from panelspark.session import settle, shared_dir
-from panelspark.sources.files import write_snapshot
+from panelspark.sources.files import read_csv_dir, tag_source, write_snapshot
 from panelspark.sources.tables import read_table, require_columns
 
 log = logging.getLogger(__name__)
@@ -66,6 +66,25 @@ def year_columns(df: DataFrame) -> list[str]:
 
 # -- building blocks ---------------------------------------------------------
 
+def indicators_from_csv(spark: SparkSession, folder: str, include: list[str] | None = None) -> DataFrame:
+    """A folder of downloaded CSV files as one indicator table, the file's stem as its ``source``.
+
+    Headers such as ``Country Name`` and ``1996 [YR1996]`` become ``country_name``
+    and ``y1996``. Files may cover different years; cells stay text.
+    """
+    def named(header: str) -> str:
+        return f"y{header}" if re.fullmatch(r"\d{4}", header) else header.lower().replace(" ", "_")
+
+    stacked = None
+    for source, table in read_csv_dir(spark, folder, include).items():
+        table = clean_headers(table)
+        table = tag_source(table.toDF(*map(named, table.columns)), source)
+        stacked = table if stacked is None else stacked.unionByName(table, allowMissingColumns=True)
+    if stacked is None:
+        raise ValueError(f"no CSV files to read in {folder}")
+    return stacked
+
+
 def unpivot_indicators(df: DataFrame, text: bool) -> DataFrame:
     """Year columns to rows of (source, country, country_code, year, value).
 
