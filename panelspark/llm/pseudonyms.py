@@ -136,9 +136,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     rest = F.split(where, PATTERN)
     new = F.concat(F.transform(F.col("__found"), lambda m: pseudonym(m, key)), F.array(F.lit("")))
     joined = F.array_join(F.flatten(F.zip_with(rest, new, lambda a, b: F.array(a, b))), "")
-    # Most texts have neither digits in a row nor an @, and skip the long pattern.
+    # Every kind has an @ or two digits with at most one mark between them; other texts skip the long pattern.
     kept = docs.drop(*[c for c in docs.columns if c.lower() in ("n_replaced", "__found")])
-    return kept.withColumn("__found", F.when(where.rlike(r"@|\d\d"), found)) \
+    return kept.withColumn("__found", F.when(where.rlike(r"@|\d[ .-]?\d"), found)) \
         .withColumn("n_replaced", F.coalesce(F.greatest(F.size("__found"), F.lit(0)), F.lit(0))) \
         .withColumn(text, F.when(F.col("n_replaced") > 0, joined).otherwise(where)) \
         .drop("__found")

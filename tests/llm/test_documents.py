@@ -105,6 +105,14 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert (sum(digits[1::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[::2])) % 10 == 0
 
 
+def test_texts_without_digits_in_a_row_are_searched(spark):
+    # Addresses and numbers are made up for the test.
+    texts = ["8.8.8.8", "in 1999: 8.8.8.8", " ".join("4111111111111111"), "-".join("4111111111111111")]
+    new = [r.text for r in pseudonyms.pseudonymise(table(spark, texts), "key").orderBy("doc_id").collect()]
+    assert new[0] != texts[0] and new[1] == "in 1999: " + new[0]
+    assert new[2] != texts[2] and new[2].replace(" ", "-") == new[3]
+
+
 def test_digits_are_permuted(spark):
     every = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert every.select(pseudonyms.permute_digits(F.col("d"), "k", "test").alias("p")).distinct().count() == 1000
