@@ -13,13 +13,22 @@ from pyspark.sql import Column, DataFrame, functions as F
 ROUNDS = 8
 FIRST_DAY, CYCLE = "1800-01-01", (189, 773)  # 400 years have 189 * 773 days
 
+# A space inside a number: no address, date, phone or identity number begins behind it.
+GAP = (r"(?: (?!(?:\d{1,3}\.){3}\d|\d{4}-\d\d-\d\d(?!\d)|\d\d/\d\d(?!\d)|\d\d\.\d\d\.\d{4}|\d{3}[.-]\d{3}[.-]\d{4}(?!\d)"
+       r"|\d{3}-\d\d-\d{4}(?!\d)))")
+# How many digits cards have, the most common numbers first.
+CARD_SIZES = (16, 15, 19, 14, 13, 18, 17)
 # What to look for; the first kind that fits at a place wins.
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)",
     "date": r"(?<![\w.-])\d{4}-\d\d-\d\d(?![\w-])|(?<![\w./])\d\d([./])\d\d\1\d{4}(?!\w)",
-    "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
-    "phone": r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\w)"
+    # In one piece, in the groups printed on cards, or in any others; more than 19 digits are several cards.
+    "card": r"(?<![\w.])(?:\d{13,19}|\d{4}(?<mark>[ -])(?:\d{4}\k<mark>\d{4}\k<mark>\d{4}(?:\k<mark>\d{3}(?![.-]?\d))?|\d{6}\k<mark>\d{4,5})"
+            rf"|\d(?:(?:-|{GAP})?\d){{15}}(?=(?:[ -]\d)(?:[ -]?\d){{3}})|\d(?:(?:-|{GAP})?\d){{12,18}})(?!\w)",
+    # First countries whose numbers all have 10 or 9 digits, then the others, with 15 at most.
+    "phone": r"(?<!\w)\+(?:(?:1|7|91)(?:[ .()-]{0,2}\d){10}|(?:3[134]|4[18]|61)(?:[ .()-]{0,2}\d){9})(?!\w)"
+             rf"|(?<!\w)\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d\d(?:(?:(?:[.-]|{GAP})(?=\d\d))?\d){{2,11}}(?!\w)"
              r"|(?<!\w)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w)",
     "number": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
 }
@@ -75,6 +84,17 @@ def permute_card(digits: Column, key: str) -> Column:
         body, F.pmod(check_sum(digits, size) + last - check_sum(body, size), F.lit(10)).cast("string")))
 
 
+def card_in(found: Column) -> Column:
+    """The card at the start of ``found``: it ends behind a group where its check digit is right, else after 16 digits."""
+    def valid(card: Column) -> Column:
+        return _with(F.regexp_replace(card, r"\D", ""), lambda d: F.pmod(
+            check_sum(d, F.length(d)) + F.substring(d, F.length(d), F.lit(1)).cast("int"), F.lit(10)) == 0)
+
+    ends = F.array(*[F.regexp_extract(found, rf"^\d(?:[ -]?\d){{{n - 1}}}(?!\d)", 0) for n in CARD_SIZES])
+    return _with(F.filter(ends, lambda card: card != ""), lambda cards: F.coalesce(
+        F.get(F.filter(cards, valid), F.lit(0)), F.when(F.length(F.regexp_replace(cards[0], r"\D", "")) == 16, cards[0]), found))
+
+
 def into_format(found: Column, digits: Column) -> Column:
     """``found`` with its digits replaced, in order, by ``digits``."""
     def place(char: Column, i: Column) -> Column:
@@ -109,7 +129,6 @@ def permute_address(found: Column, key: str) -> Column:
 
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one finding. What looks like a date but is none stays as it is."""
-    digits = F.regexp_replace(found, r"\D", "")
     is_kind = {k: found.rlike(f"^(?:{p})$") for k, p in KINDS.items()}
     named = F.sha2(F.concat(F.lit(key + "|email|"), F.lower(found)), 256)
     site = F.sha2(F.concat(F.lit(key + "|site|"), F.lower(F.substring_index(found, "@", -1))), 256)
@@ -120,7 +139,9 @@ def pseudonym(found: Column, key: str) -> Column:
                                              F.substring(site, 1, 8), F.lit(".invalid"))) \
         .when(is_kind["address"], permute_address(found, key)) \
         .when(is_kind["date"], F.coalesce(permute_date(found, key), found)) \
-        .when(is_kind["card"], into_format(found, permute_card(digits, key))) \
+        .when(is_kind["card"], _with(card_in(found), lambda card: F.concat(
+            into_format(card, permute_card(F.regexp_replace(card, r"\D", ""), key)),
+            F.substring(found, F.length(card) + 1, F.length(found))))) \
         .otherwise(F.concat(code, into_format(own, permute_digits(F.regexp_replace(own, r"\D", ""), key, "phone"))))
 
 

@@ -113,6 +113,21 @@ def test_texts_without_digits_in_a_row_are_searched(spark):
     assert new[2] != texts[2] and new[2].replace(" ", "-") == new[3]
 
 
+def test_numbers_next_to_each_other_stay_apart(spark):
+    # Numbers and addresses are made up for the test.
+    values = ["4111111111111111", "4111 1111 1111 1111", "3782 822463 10005", " ".join("4111111111111111"),
+              "41 11 11 11 11 11 11 11", "+1 (826) 555-4081", "+49 151 1234 5678", "190.137.223.204", "1984-02-29"]
+    after = ["", " 12/27", " 123", " 7 7"]
+    # A German number may go on with two digits, so one before a card in pairs has no certain end.
+    pairs = [(v, w) for v in values for w in values if not (v.startswith("+49") and w.startswith("41 "))]
+    texts = [*values, *(v + a for v in values[:5] for a in after), *(f"{v} {w}" for v, w in pairs)]
+    new = [r.text for r in pseudonyms.pseudonymise(table(spark, texts), "key").orderBy("doc_id").collect()]
+    alone = dict(zip(values, new))
+    assert len({re.sub(" ", "", alone[v]) for v in values[:2] + values[3:5]}) == 1 and not set(new) & set(texts)
+    assert new[len(values):] == [*(alone[v] + a for v in values[:5] for a in after),
+                                 *(f"{alone[v]} {alone[w]}" for v, w in pairs)]
+
+
 def test_digits_are_permuted(spark):
     every = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert every.select(pseudonyms.permute_digits(F.col("d"), "k", "test").alias("p")).distinct().count() == 1000
