@@ -71,31 +71,33 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = 2400,
                   ridge: float = 0.02) -> LanguageModel:
-    """Learn from at most about ``sample`` rows, shared evenly between the languages.
+    """Learn from about ``sample`` different texts, shared evenly between the languages.
 
-    Rows without text, letters or language are left out. The rows are chosen by
-    a hash of their text, so the same table always gives the same model.
+    Rows without text, letters or language are left out. The texts are chosen by
+    their hash, so the same table always gives the same model. Copies count
+    once, and every language has at least one text.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")) \
-        .where("lang is not null and text rlike '\\\\p{L}'")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
+        .where("lang is not null and text rlike '\\\\p{L}'").withColumn("hash", F.xxhash64("text"))
+    found = rows.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("texts"), F.min("hash").alias("least")) \
+        .orderBy("lang").collect()
+    if not found:
         return LanguageModel([], codewords(0), np.zeros((BUCKETS, 1), np.float32), np.zeros(1))
-    languages, each = sorted(counts), max(1, sample // len(counts))
-    share = F.create_map(*[F.lit(x) for n in languages for x in (n, float(each / counts[n]))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    languages, each = [r["lang"] for r in found], max(1, sample // len(found))
+    share = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], float(each / r["texts"]))])
+    least = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], r["least"])])
+    chosen = rows.where((F.pmod("hash", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+                        | (F.col("hash") == least[F.col("lang")])).dropDuplicates(["lang", "hash"])
     got = map_texts(chosen, "text", "profile binary",
                     lambda: lambda texts: [[profile(t).astype(np.float16).tobytes() for t in texts]]) \
-        .select("lang", "profile").limit(2 * sample).collect()
-    if not got:  # a table of a few rows that the hash passed by
-        got = [(r["lang"], profile(r["text"]).astype(np.float16).tobytes()) for r in rows.limit(sample).collect()]
-        languages = sorted({name for name, _ in got})
+        .select("lang", "profile").collect()
     x = np.stack([np.frombuffer(p, np.float16) for _, p in got]).astype(np.float64)
     code = codewords(len(languages))
-    y = code[[languages.index(name) for name, _ in got]]
-    bias = y.mean(axis=0)
-    kernel = x @ x.T
-    weights = x.T @ np.linalg.solve(kernel + ridge * np.eye(len(x)), y - bias)
+    at = np.array([languages.index(name) for name, _ in got])
+    # All languages weigh the same, however few texts they have.
+    rare = np.bincount(at)[at] * len(languages) / len(at)
+    bias = code.mean(axis=0)
+    weights = x.T @ np.linalg.solve(x @ x.T + ridge * np.diag(rare), code[at] - bias)
     return LanguageModel(languages, code, weights.astype(np.float32), bias)
 
 

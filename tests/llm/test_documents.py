@@ -165,6 +165,17 @@ def test_language_of_held_out_texts(spark):
     assert language.identify_language(table(spark, ["text"]), none).first().lang_pred == "und"
 
 
+def test_languages_of_few_texts_with_many_copies_are_learned(spark):
+    kinds = {"xx": ("aeiouklm", 400, 1), "yy": ("bcdfgaei", 20, 100), "zz": ("stuvwxyz", 20, 300)}
+    rows = [(prose(1000 * i + n, 60, letters), name) for i, (name, (letters, texts, copies)) in enumerate(kinds.items())
+            for n in range(texts) for _ in range(copies)]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample=60)
+    asked = spark.createDataFrame([(prose(9000 + n, 40, k[0]), name) for name, k in kinds.items() for n in range(20)],
+                                  "text string, lang string")
+    got = language.identify_language(asked, model).collect()
+    assert sum(r.lang == r.lang_pred for r in got) >= 57
+
+
 def test_codewords_differ_in_many_bits():
     code = language.codewords(12)
     assert min((a != b).sum() for i, a in enumerate(code) for b in code[:i]) >= 10
