@@ -30,13 +30,15 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 BORDERS = frozenset("ul ol dl table article section div body main aside nav footer header form".split())
 # Words in names of parts. A part that only has a sidebar or none isn't one.
 OTHER_WORDS = re.compile(
-    r"(?i)(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|side-?bar|breadcrumbs?|cookies?|consent|"
+    r"(?i)(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!category-)(?<!tag-)(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|side-?bar|breadcrumbs?|cookies?|consent|"
     r"notices?|alert|popup|modal|comments?|replies|disqus|related|recommend\w*|share|social|subscribe|newsletter|"
     r"footer|masthead|login|search|pagination|widget)(?![a-z])")
 HEADER_WORDS = re.compile(r"(?i)(?<![a-z])(site-?|page-?|top-?)?header(?![a-z])")
 MAIN_WORDS = re.compile(r"(?i)(?<![a-z])(article|content|entry|post|story|main|body)(?![a-z])")
-OTHER_TAGS = frozenset("nav aside footer form dialog menu".split())
+OTHER_TAGS = frozenset("nav aside footer dialog menu".split())
 MAIN_TAGS = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())  # their ids repeat their text
+OTHER_PARTS = ("other part", "named part")  # by its tag; by its names or as a form
 PAGE_TAGS = frozenset(["html", "body"])
 
 
@@ -54,6 +56,8 @@ class Reader(HTMLParser):
 
     What stands in a part that names itself as something else (a menu, a
     sidebar, comments) looks different from the same elements anywhere else.
+    Names and forms around the article itself say how the page is laid out, and
+    don't count.
     """
 
     def __init__(self):
@@ -62,12 +66,14 @@ class Reader(HTMLParser):
     def read(self, html: str | None) -> Tree:
         self.reset()
         self.tree = Tree(["page"], [-1], [None])
-        self.open: list[tuple[str, int, str]] = [("", 0, "")]  # tag, node, and the kind of part it stands in
+        self.signs: list[frozenset[str]] = [frozenset()]  # what each node's tag and names say about it
+        self.open: list[tuple[str, int]] = [("", 0)]  # tag and node
         self.run: list[str] = []
         self.hidden, self.linked, self.in_link = "", 0, False
         self.feed(html or "")
         self.close()
         self.flush()
+        self.tell_parts()
         return self.tree
 
     def flush(self) -> None:
@@ -76,15 +82,46 @@ class Reader(HTMLParser):
         if text:
             link = "linked" if 2 * self.linked > len(text) else "plain"
             size = "short" if len(text) < 40 else "middle" if len(text) < 160 else "long"
-            self.add(f"{link} {size}", text)
+            self.add(f"{link} {size}", text, frozenset())
         self.run, self.linked = [], 0
 
-    def add(self, look: str, text: str | None) -> int:
-        inside = look != "other part" and self.open[-1][2] == "other part"
-        self.tree.looks.append(f"other {look}" if inside else look)
+    def add(self, look: str, text: str | None, signs: frozenset[str]) -> int:
+        self.tree.looks.append(look)
         self.tree.parents.append(self.open[-1][1])
         self.tree.texts.append(text)
-        return len(self.tree.looks) - 1
+        self.signs.append(signs)
+        return len(self.signs) - 1
+
+    def tell_parts(self) -> None:
+        """Let the looks of all nodes say which part of the page they stand in."""
+        looks, parents, signs = self.tree.looks, self.tree.parents, self.signs
+        holds = [{"h1"} & {look} | {"main", "form"} & sign for look, sign in zip(looks, signs)]
+        for i in range(len(looks) - 1, 0, -1):
+            if "other" not in signs[i]:
+                holds[parents[i]] |= holds[i] - {"form"}
+        # A part with the page's title and its article is the page, whatever its name.
+        layout = {i for i, sign in enumerate(signs) if "named" in sign and holds[i] >= {"h1", "main"}}
+        parts = self.parts(layout)
+        if not any(part in ("", "main part") and look in ("plain middle", "plain long")
+                   for look, (_, part) in zip(looks, parts)):  # nor can names take away all text
+            parts = self.parts({i for i, sign in enumerate(signs) if "named" in sign and holds[i] & {"main", "form"}})
+        for i in range(1, len(looks)):
+            look, inside = parts[i][0] or looks[i], parts[parents[i]][1] in OTHER_PARTS
+            looks[i] = f"other {look}" if inside and look not in OTHER_PARTS else look
+
+    def parts(self, layout: set[int]) -> list[tuple[str, str]]:
+        """The kind of part that each node begins, if any, and the kind it stands in; names in ``layout`` don't count."""
+        parts = [("", "")]
+        for i in range(1, len(self.signs)):
+            sign, look, part = self.signs[i], "", parts[self.tree.parents[i]][1]
+            if "other" in sign or "header" in sign and part != "main part":
+                look = part = "other part"
+            elif "named" in sign and i not in layout:
+                look = part = "named part"
+            elif "main" in sign:
+                look, part = "main part", part or "main part"
+            parts.append((look, part))
+        return parts
 
     def end(self, tags: set[str] | frozenset[str], borders: frozenset[str] = frozenset()) -> None:
         """Close the innermost open element of these kinds, unless a border stands before it."""
@@ -111,14 +148,13 @@ class Reader(HTMLParser):
             if tag in ENDS:
                 self.end(ENDS[tag], BORDERS - {"body"})
             if tag not in EMPTY:
-                named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v and tag not in PAGE_TAGS)
-                look, part = tag, self.open[-1][2]
-                header = tag == "header" or HEADER_WORDS.search(named)
-                if tag in OTHER_TAGS or OTHER_WORDS.search(named) or header and part != "main part":
-                    look = part = "other part"
-                elif tag in MAIN_TAGS or MAIN_WORDS.search(named):
-                    look, part = "main part", part or "main part"
-                self.open.append((tag, self.add(look, None), part))
+                named = " ".join(v for k, v in attrs
+                                 if k in ("class", "id", "role") and v and tag not in PAGE_TAGS | HEADINGS)
+                signs = [sign for sign, said in (
+                    ("other", tag in OTHER_TAGS), ("named", tag == "form" or OTHER_WORDS.search(named)), ("form", tag == "form"),
+                    ("header", tag == "header" or HEADER_WORDS.search(named)),
+                    ("main", tag in MAIN_TAGS or MAIN_WORDS.search(named))) if said]
+                self.open.append((tag, self.add(tag, None, frozenset(signs))))
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
@@ -137,13 +173,18 @@ class Reader(HTMLParser):
                 self.linked += len(data)
 
 
-def marked(tree: Tree) -> list[bool] | None:
-    """Labels from a page's own markup: what stands in its article and in no other part. None without an article."""
+def marked(tree: Tree) -> list[bool | None] | None:
+    """Labels from a page's own markup: what stands in its article and in no other part. None without an article.
+
+    Names don't decide: a named part inside the article has the label None, and so has all in it.
+    """
     if "main part" not in tree.looks:
         return None
-    labels = []
+    labels: list[bool | None] = []
     for look, parent in zip(tree.looks, tree.parents):
-        labels.append(look == "main part" or look != "other part" and parent >= 0 and labels[parent])
+        above = labels[parent] if parent >= 0 else False
+        labels.append(True if look == "main part" else False if look == "other part"
+                      else None if look == "named part" and above else above)
     return labels
 
 
@@ -207,7 +248,8 @@ def fit_pages(pages: DataFrame, html: str = "html", label: str | None = None, sa
                     for up in [parent] * (labels[i] and parent > 0):  # a part with content is content
                         labels[up] = True
                 seen.append([f"{int(labels[p])}{int(c)}{look}" for look, p, c in
-                             zip(tree.looks[1:], tree.parents[1:], labels[1:])] if labels else [])
+                             zip(tree.looks[1:], tree.parents[1:], labels[1:])
+                             if labels[p] is not None and c is not None] if labels else [])
             return [seen]
 
         return work
@@ -215,12 +257,12 @@ def fit_pages(pages: DataFrame, html: str = "html", label: str | None = None, sa
     source = chosen.select(F.concat("html", F.lit("\0"), F.coalesce("main", F.lit(""))).alias("source"))
     counts = map_texts(source, "source", "seen array<string>", start) \
         .select(F.explode("seen").alias("seen")).groupBy("seen").count().collect()
-    looks = {"other part": [1000.0, 0.01], "main part": [0.01, 1000.0], "linked short": [20.0, 0.5]}
+    looks = {"other part": [1000.0, 0.01], "named part": [20.0, 0.0002], "main part": [0.01, 1000.0], "linked short": [20.0, 0.5]}
     follows = [[20.0, 1.0], [1.0, 20.0]]
     for r in counts:
         parent, child, look = int(r["seen"][0]), int(r["seen"][1]), r["seen"][2:]
         looks.setdefault(look, [0.5, 0.5])[child] += r["count"]
-        if look not in ("other part", "main part"):
+        if look not in (*OTHER_PARTS, "main part"):
             follows[parent][child] += r["count"]
     totals = [sum(v[c] for v in looks.values()) for c in (0, 1)]
     return PageModel({k: (log(a / totals[0]), log(b / totals[1])) for k, (a, b) in looks.items()},

@@ -39,6 +39,33 @@ def test_long_texts_of_other_parts_and_pages_without_an_article(spark):
     assert got == dict.fromkeys(range(4), f"Title {long} one two")
 
 
+def test_names_and_forms_around_the_article_do_not_hide_it(spark):
+    # The pages are made up for the test.
+    long = "The river town has kept its market for three hundred years, and nobody there thinks of moving it now."
+    seen = f"<body><nav><ul><li><a href=/>Home</a></ul></nav><div class=ad>Buy</div><article><h1>T</h1><p>{long}</article>"
+    article = f"<h1>Title</h1><p>{long}"
+    pages_ = [
+        f"<div class=menu><p>{long}</div><article class='post category-social'>{article}</article><div class=comments><article><p>{long}</article></div>",
+        f"<div class='layout sidebar-right'><article>{article}</article><div class=sidebar><p>{long}</div></div>",
+        f"<form id=page><div id=header><p>{long}</div><div id=content>{article}</div><div id=footer><p>{long}</div></form>",
+        f"<form><nav><p>{long}</nav><div>{article}</div></form>",
+        f"<article><h1 id=login>Title</h1><p>{long}<div id=comments><p>{long}</div></article>"]
+    table = spark.createDataFrame([(i, seen) for i in range(50)], "page_id long, html string")
+    asked = spark.createDataFrame([*enumerate(pages_), (5, f"<article><h2 id='search-results'>Title</h2><p>{long}</article>")],
+                                  "page_id long, html string")
+    got = {r.page_id: r.text for r in pages.extract_text(asked, pages.fit_pages(table)).collect()}
+    assert got == dict.fromkeys(range(6), f"Title {long}")
+
+
+def test_labelled_pages_teach_what_names_are_worth(spark):
+    # The pages are made up for the test.
+    long = "The river town has kept its market for three hundred years, and nobody there thinks of moving it now."
+    page = f"<nav><a href=/>Home</a></nav><div><p>Short note on the page, which is no part of its text.</div><div class=widget><p>{long}</div>"
+    table = spark.createDataFrame([(i, page, long) for i in range(60)], "page_id long, html string, main string")
+    model = pages.fit_pages(table, label="main")
+    assert {r.text for r in pages.extract_text(table, model).collect()} == {long}
+
+
 def test_messages_give_the_marginals_of_all_labelings():
     model = pages.PageModel({"a": (-1.0, -2.0), "b": (-0.5, -3.0), "page": (-1.0, -1.0)}, [[-0.1, -2.3], [-1.2, -0.4]])
     tree = pages.Tree(["page", "a", "b", "a", "b"], [-1, 0, 1, 1, 0], [None] * 5)
