@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from .texts import Work, map_texts
 
 # Elements whose text is never shown as text of the page.
-HIDDEN = frozenset("script style noscript template title svg math iframe object textarea select option button".split())
+HIDDEN = frozenset("script style noscript template title svg math iframe object textarea select datalist option button".split())
 # Elements inside a line of text; all others begin and end a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s
     samp small span strike strong sub sup time tt u var wbr img input""".split())
@@ -133,6 +133,8 @@ class Reader(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden == "option":  # holds only text, and its end tag can be left out
+            self.hidden = ""
         if self.hidden:
             return
         if tag in HIDDEN:
@@ -157,6 +159,8 @@ class Reader(HTMLParser):
                 self.open.append((tag, self.add(tag, None, frozenset(signs))))
 
     def handle_endtag(self, tag: str) -> None:
+        if self.hidden == "option" != tag:
+            self.hidden = ""
         if self.hidden:
             if tag == self.hidden:
                 self.hidden = ""

@@ -57,6 +57,12 @@ def test_names_and_forms_around_the_article_do_not_hide_it(spark):
     assert got == dict.fromkeys(range(6), f"Title {long}")
 
 
+def test_options_without_end_tags_hide_only_themselves():
+    for box in ("<datalist id=d><option>A<option>B</datalist>", "<select><option>A<option>B</select>", "<div><option>A<option>B</div>"):
+        tree = pages.Reader().read(f"<form>{box}</form><article><p>Text</article>")
+        assert [t for t in tree.texts if t] == ["Text"]
+
+
 def test_labelled_pages_teach_what_names_are_worth(spark):
     # The pages are made up for the test.
     long = "The river town has kept its market for three hundred years, and nobody there thinks of moving it now."
