@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..sources.tables import read_table
-from . import conversations, decontaminate, language, near_copies, neighbours, pages, pieces, pseudonyms, quality, secrets
+from . import (conversations, decontaminate, divergence, language, middles, near_copies, neighbours, pages, pieces,
+               pseudonyms, quality, repeats, secrets)
 
 HELD_OUT = "coalesce(crc32(cast(doc_id as string)) % 3 = 1, false)"
 # Set spark.panelspark.pseudonymKey to a secret of your own; pseudonyms are only as safe as it is.
@@ -106,3 +107,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes that an earlier one has too."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"), "removed")
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a fill-in-middle text, with digests of it and of the text that is read back from it."""
+    done = middles.move_middles(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    back = middles.restore(F.col("output"), F.col("form"))
+    return done.select(
+        "doc_id", F.col("n_units").alias("n"), "form", F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"), F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the words of each source differ from those of the others of its language, and which words stand out."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents").select("lang", "source", "text"))
