@@ -24,7 +24,7 @@ from .texts import slices
 TO_WORDS = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
 MASKS = np.array([(2**64 - 1) ^ (2 ** (64 - 8 * n) - 1) for n in range(9)], np.uint64)
 SMALL = 20_000  # pointers that are sorted at once, not dealt further
-CELLS = 4_000_000  # shares of words that are compared in one task
+CELLS = 500_000  # shares of words that are compared in one task
 WHOLE = 1_000_000_000  # shares are parts of so many
 
 

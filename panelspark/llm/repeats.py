@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from ..session import settle
-from .texts import slices, without
+from .texts import Work, map_texts, slices, without
 
 ANCHOR = 8  # bytes
 IN_BUCKET = 4_000_000  # suffixes that are sorted in one task at once
@@ -73,7 +73,7 @@ def merge(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nd
 
 
 def packed(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(values).view(np.uint8))
+    return zstandard.ZstdCompressor(level=5).compress(np.ascontiguousarray(values).view(np.uint8))
 
 
 def unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -290,33 +290,44 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spans = cut_into_pieces(held.select("__id", "__mark", F.col(text).cast("binary")), depth, buckets) \
         .groupBy("bucket").applyInArrow(repeated_spans(depth), "__id long, __mark long, start long, end long") \
         .groupBy("__id", "__mark").agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
-    return cut_out(held.join(spans, ["__id", "__mark"], "left").drop("__id", "__mark"), text)
+    small = map_texts(held, text, "__packed binary", packer).drop(text)
+    return cut_out(small.join(spans, ["__id", "__mark"], "left"), without(docs, new).schema, text)
 
 
-def cut_out(docs: DataFrame, text: str) -> DataFrame:
-    """Take the bytes in ``__spans`` out of each text."""
-    own = docs.drop("__spans")
-    schema = T.StructType(own.schema.fields + T.StructType.fromDDL(
+def packer() -> Work:
+    """Texts travel compressed to the join with their spans."""
+    press = zstandard.ZstdCompressor(level=5)
+    return lambda texts: [[None if t is None else press.compress(t.encode("utf-8", "surrogatepass")) for t in texts]]
+
+
+def cut_out(docs: DataFrame, own: T.StructType, text: str) -> DataFrame:
+    """Take the bytes in ``__spans`` out of each text; ``own`` are the columns to return before the new ones."""
+    schema = T.StructType(own.fields + T.StructType.fromDDL(
         "kept binary, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>").fields)
-    names, at = own.columns, own.columns.index(text)
+    others = [c for c in own.names if c != text]
+    at = own.names.index(text)
+
+    def cut(packed_text: bytes | None, spans: list[dict[str, int]] | None) -> tuple:
+        data = b"" if packed_text is None else zstandard.ZstdDecompressor().decompress(packed_text)
+        gone: list[dict[str, int]] = []
+        for s in sorted(spans or [], key=lambda s: s["start"]):
+            if gone and s["start"] <= gone[-1]["end"]:
+                gone[-1]["end"] = max(gone[-1]["end"], s["end"])
+            else:
+                gone.append(s)
+        edges = [0, *(x for s in gone for x in (s["start"], s["end"])), len(data)]
+        return (None if packed_text is None else data, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])),
+                len(data), sum(s["end"] - s["start"] for s in gone), gone)
+
+    kinds = [pa.binary(), pa.binary(), pa.int64(), pa.int64(),
+             pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = batch.column(len(names))
-            rows = []
-            for i in range(batch.num_rows):
-                data = (batch.column(at)[i].as_py() or "").encode("utf-8", "surrogatepass")
-                gone: list[dict[str, int]] = []
-                for s in sorted(spans[i].as_py() or [], key=lambda s: s["start"]):
-                    if gone and s["start"] <= gone[-1]["end"]:
-                        gone[-1]["end"] = max(gone[-1]["end"], s["end"])
-                    else:
-                        gone.append(s)
-                edges = [0, *(x for s in gone for x in (s["start"], s["end"])), len(data)]
-                rows.append((b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])), len(data),
-                             sum(s["end"] - s["start"] for s in gone), gone))
-            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
-            yield pa.RecordBatch.from_arrays(
-                batch.columns[:len(names)] + [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=schema.names)
-
-    return docs.select(*names, "__spans").mapInArrow(run, schema)
+            rows = list(map(cut, batch.column(len(others)).to_pylist(), batch.column(len(others) + 1).to_pylist()))
+            made = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)]
+            columns = batch.columns[:len(others)]
+            columns.insert(at, made[0].cast(pa.string()))
+            yield pa.RecordBatch.from_arrays(columns + made[1:], names=schema.names)
+
+    return docs.select(*others, "__packed", "__spans").mapInArrow(run, schema)
