@@ -141,6 +141,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, text: str = "text", ite
     are, ``n_hit`` counts the document's words inside any of them, and
     ``matched_items`` are the ids, sorted as text. Null and empty texts have no
     words; items without words match nothing; items without an id are skipped.
+    A column that has the name of a new one is replaced.
 
     The items are a query set: they go to the tasks in blocks of about
     ``block_chars`` characters, each of which adds one map over the documents
@@ -159,9 +160,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, text: str = "text", ite
         sent = spark.sparkContext.broadcast([tuple(r) for r in rows])
         if blocks == 1:
             return _summary(map_texts(docs, text, f"n_words long, matches {MATCHES}", _matcher(sent, window)))
-        result = map_texts(result, text, f"more {MATCHES}, words_again long",
+        result = map_texts(result, text, f"__more {MATCHES}, __words_again long",
                            _matcher(sent, window, True)) \
-            .withColumn("matches", F.concat("matches", "more")).drop("more", "words_again")
+            .withColumn("matches", F.concat("matches", "__more")).drop("__more", "__words_again")
     return _summary(result)
 
 

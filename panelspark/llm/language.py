@@ -18,12 +18,16 @@ from pyspark.sql import DataFrame, functions as F
 from .texts import Work, map_texts
 
 BUCKETS = 4096
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = re.compile(r"[^\W\d_]")  # and number signs such as ², which the check below tells apart
 # ASCII letters and all bytes above ASCII stay; every other byte separates words.
 TO_LETTERS = bytes(b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 UNKNOWN = "und"
 
 
+def has_letter(text: str | None) -> bool:
+    return any(m.group().isalpha() for m in LETTER.finditer(text or ""))
+
+
 def profile(text: str | None) -> np.ndarray:
     """Unit vector of the square roots of a text's hashed trigram counts."""
     data = np.frombuffer(f" {(text or '').lower()} ".encode("utf-8", "replace").translate(TO_LETTERS), np.uint8)
@@ -86,7 +90,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", s
     languages, each = [r["lang"] for r in found], max(1, sample // len(found))
     share = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], float(each / r["texts"]))])
     least = F.create_map(*[F.lit(x) for r in found for x in (r["lang"], r["least"])])
-    chosen = rows.where((F.pmod("hash", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    # The whole hash is compared, so the number of texts stays the same however large the table is.
+    chosen = rows.where((F.col("hash").cast("double") < (share[F.col("lang")] - 0.5) * 2.0**64)
                         | (F.col("hash") == least[F.col("lang")])).dropDuplicates(["lang", "hash"])
     got = map_texts(chosen, "text", "profile binary",
                     lambda: lambda texts: [[profile(t).astype(np.float16).tobytes() for t in texts]]) \
@@ -109,6 +114,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     ``ambiguous`` is true if the runner-up's loss exceeds the winner's by less
     than that share of it. A text that is null or has no letter gets ``und``,
     score 0 and is ambiguous; so does every text if the model knows no language.
+    A column that has the name of a new one is replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -116,7 +122,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
         known = sent.value
 
         def work(texts: list[str | None]) -> list[list]:
-            readable = [i for i, t in enumerate(texts) if known.languages and t and LETTER.search(t)]
+            readable = [i for i, t in enumerate(texts) if known.languages and has_letter(t)]
             names, scores, unclear = [UNKNOWN] * len(texts), [0.0] * len(texts), [True] * len(texts)
             for low in range(0, len(readable), 512):
                 some = readable[low:low + 512]

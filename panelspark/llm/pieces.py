@@ -166,6 +166,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, text: str = "text") -> DataFra
     ``exact`` tells whether decoding the ids gives the text back; a text that
     itself has the character that stands for a space decodes to a space there.
     Null and empty texts have no ids; a null text is not exact.
+    A column that has the name of a new one is replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(pieces)
 

@@ -18,9 +18,11 @@ GAP = (r"(?: (?!(?:\d{1,3}\.){3}\d|\d{4}-\d\d-\d\d(?!\d)|\d\d/\d\d(?!\d)|\d\d\.\
        r"|\d{3}-\d\d-\d{4}(?!\d)))")
 # How many digits cards have, the most common numbers first.
 CARD_SIZES = (16, 15, 19, 14, 13, 18, 17)
+# What names of people and sites are made of, in any script.
+NAME = r"\p{L}\p{M}\p{N}"
 # What to look for; the first kind that fits at a place wins.
 KINDS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "email": rf"(?<![{NAME}_.%+-])[{NAME}_.%+-]++@[{NAME}-]++(?:\.[{NAME}-]++)++",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)",
     "date": r"(?<![\w.-])\d{4}-\d\d-\d\d(?![\w-])|(?<![\w./])\d\d([./])\d\d\1\d{4}(?!\w)",
     # In one piece, in the groups printed on cards, or in any others; more than 19 digits are several cards.
@@ -114,8 +116,11 @@ def permute_date(found: Column, key: str) -> Column:
     a, b = CYCLE
     pair = permute(F.floor(number / b), number % b, F.lit(a), F.lit(b), key, "date")
     new = _with(pair, lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p.l * b + p.r).cast("int")))
+    # A date that has no month in front has its day there.
+    month_first = F.try_to_timestamp(found, F.lit("MM/dd/yyyy")).isNotNull()
     shown = _with(new, lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd"))
-                  .when(mark == ".", F.date_format(d, "dd.MM.yyyy")).otherwise(F.date_format(d, "MM/dd/yyyy")))
+                  .when(mark == ".", F.date_format(d, "dd.MM.yyyy"))
+                  .when(month_first, F.date_format(d, "MM/dd/yyyy")).otherwise(F.date_format(d, "dd/MM/yyyy")))
     return F.when((number >= 0) & (number < a * b), shown)
 
 
@@ -150,7 +155,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     E-mail addresses, IPv4 addresses, dates, card, phone and identity numbers
     are found by their form. An e-mail address becomes a keyed name at a keyed
-    site. A null text stays null, with nothing replaced.
+    site. A null text stays null, with nothing replaced. A column that is named
+    ``n_replaced`` already is replaced.
     """
     where = F.col(text)
     found = F.regexp_extract_all(where, F.lit(PATTERN), F.lit(0))

@@ -148,7 +148,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, higher is better) added; null and empty texts are scored as no words."""
+    """``docs`` with ``score`` (0 to 1, higher is better) added; null and empty texts are scored as no words.
+
+    A column that is named ``score`` already is replaced.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def start() -> Work:

@@ -272,7 +272,8 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
     """``docs`` with ``secrets`` added: kind, start and end (exclusive) of each match, in characters.
 
     Matches are ordered by start, then by the order of the rules. Matches of
-    different rules may overlap. Null and empty texts have none.
+    different rules may overlap. Null and empty texts have none. A column that
+    is named ``secrets`` already is replaced.
     """
     def start() -> Work:
         scanner = Scanner(rules)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,10 @@ def test_benchmark_words_equal_a_scan_for_every_window(spark):
         assert {r.doc_id: (r.n_words, r.n_hit, r.matched_items) for r in got} == want
     kept = decontaminate.drop_contaminated(table(spark, texts).withColumn("matches", F.lit("own")), asked)
     assert {(r.doc_id, r.matches) for r in kept.collect()} == {(i, "own") for i, w in want.items() if not w[1]}
+    named = table(spark, texts).withColumn("more", F.lit("own")).withColumn("words_again", F.lit(1))
+    kept = decontaminate.drop_contaminated(named, asked, block_chars=100)
+    assert kept.columns == named.columns
+    assert {(r.doc_id, r.more, r.words_again) for r in kept.collect()} == {(i, "own", 1) for i, w in want.items() if not w[1]}
 
 
 def test_secrets_equal_the_regular_expressions(spark):
@@ -128,6 +133,17 @@ def test_numbers_next_to_each_other_stay_apart(spark):
                                  *(f"{alone[v]} {alone[w]}" for v, w in pairs)]
 
 
+def test_mail_addresses_in_any_script_and_dates_in_their_notation(spark):
+    # Names and addresses are made up for the test.
+    mails = ["josé@example.es", "jörg.müller@example.de", "иван@пример.рф", "a@exämple.com", "e\u0301va@example.fr"]
+    texts = [*(f"<{m}>," for m in mails), "25/12/2020", "12/25/2020", "25.12.2020", "2020-12-25", "31/31/2020"]
+    new = [r.text for r in pseudonyms.pseudonymise(table(spark, texts), "key").orderBy("doc_id").collect()]
+    assert all(re.fullmatch(r"<u[0-9a-f]{12}@s[0-9a-f]{8}\.invalid>,", t) for t in new[:len(mails)])
+    day, month = (datetime.strptime(t, f) for t, f in zip(new[5:7], ("%d/%m/%Y", "%m/%d/%Y")))
+    assert day == month == datetime.strptime(new[7], "%d.%m.%Y") == datetime.strptime(new[8], "%Y-%m-%d")
+    assert new[9] == texts[9]
+
+
 def test_digits_are_permuted(spark):
     every = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert every.select(pseudonyms.permute_digits(F.col("d"), "k", "test").alias("p")).distinct().count() == 1000
@@ -161,6 +177,8 @@ def test_language_of_held_out_texts(spark):
     assert sum(r.lang == r.lang_pred for r in got) / len(got) > 0.98
     odd = language.identify_language(table(spark, ODD), model).orderBy("doc_id").collect()
     assert [r.lang_pred for r in odd[:4]] == ["und"] * 4 and all(0 <= r.score <= 1 for r in odd)
+    signs = language.identify_language(table(spark, ["²", "½ 5²", "5² m"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in signs] == [True, True, False]
     none = language.fit_languages(docs.limit(0))
     assert language.identify_language(table(spark, ["text"]), none).first().lang_pred == "und"
 
