@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import logging
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.labels import classify
+from panelspark.functions.labels import INCOME_UNKNOWN, classify
 from panelspark.functions.numbers import DECIMAL_PATTERN, nan_to_null, read_number, scrub_number
 from panelspark.operators.aggregates import stable_class, transition_flags
 from panelspark.operators.columns import clean_headers, recode_values
@@ -66,23 +67,56 @@ def year_columns(df: DataFrame) -> list[str]:
 
 # -- building blocks ---------------------------------------------------------
 
-def indicators_from_csv(spark: SparkSession, folder: str, include: list[str] | None = None) -> DataFrame:
-    """A folder of downloaded CSV files as one indicator table, the file's stem as its ``source``.
-
-    Headers such as ``Country Name`` and ``1996 [YR1996]`` become ``country_name``
-    and ``y1996``. Files may cover different years; cells stay text.
-    """
+def _table_names(table: DataFrame) -> DataFrame:
+    """Headers such as ``Country Name`` and ``1996 [YR1996]`` become ``country_name`` and ``y1996``."""
     def named(header: str) -> str:
         return f"y{header}" if re.fullmatch(r"\d{4}", header) else header.lower().replace(" ", "_")
 
-    stacked = None
-    for source, table in read_csv_dir(spark, folder, include).items():
-        table = clean_headers(table)
-        table = tag_source(table.toDF(*map(named, table.columns)), source)
-        stacked = table if stacked is None else stacked.unionByName(table, allowMissingColumns=True)
-    if stacked is None:
+    table = clean_headers(table)
+    return table.toDF(*map(named, table.columns))
+
+
+def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
+    """Indicator files as one table, the file's stem as its ``source``; they may cover different years."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [tag_source(table, source) for source, table in tables.items()])
+
+
+def indicators_from_csv(spark: SparkSession, folder: str, include: list[str] | None = None) -> DataFrame:
+    """A folder of downloaded CSV files as one indicator table; cells stay text."""
+    tables = {source: _table_names(table) for source, table in read_csv_dir(spark, folder, include).items()}
+    if not tables:
         raise ValueError(f"no CSV files to read in {folder}")
-    return stacked
+    return _stacked(tables)
+
+
+def sources_from_csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The indicator, governance and inequality tables of a folder of downloaded CSV files.
+
+    An indicator file is one that is named after a source and has names, codes
+    and years in its header; the other two are known by their columns. Files of
+    any other layout are left alone. Names stay as they are: only an empty cell
+    is missing, so a country can be called 'NA'.
+    """
+    wide: dict[str, DataFrame] = {}
+    plain: dict[str, DataFrame] = {}
+    governance = inequality = None
+    for name, table in read_csv_dir(spark, folder, missing="").items():
+        table = _table_names(table)
+        columns = set(table.columns)
+        if {"country_name", "country_code"} <= columns and year_columns(table):
+            if name in WIDE_SOURCES:
+                wide[name] = table
+            elif name in PLAIN_SOURCES:
+                plain[name] = table
+        elif {"countryname", "year", "indicator", *GOVERNANCE_MEASURES} <= columns:
+            governance = table
+        elif {"country", "year", "gini_disp"} <= columns:
+            inequality = table.withColumns({"year": F.col("year").cast("int"), "gini_disp": F.col("gini_disp").cast("double")})
+    found = {"indicators": wide, "co2 or gdp": plain, "governance": governance, "inequality": inequality}
+    if absent := [what for what, tables in found.items() if not tables]:
+        raise ValueError(f"{folder} has no CSV file for {', '.join(absent)}")
+    return _stacked(wide), _stacked(plain), governance, inequality
 
 
 def unpivot_indicators(df: DataFrame, text: bool) -> DataFrame:
@@ -232,7 +266,8 @@ def income_sources_dynamic(wide: DataFrame, plain: DataFrame, gov: DataFrame, in
     stable = stable_class(merged, PANEL, "gdp", CLASS_PERIOD,
                           label_col="income_level_stable").drop("avg_gdp")
     flags = transition_flags(dynamic, PANEL, "income_level_dynamic").drop("n_classes")
-    main = dynamic.join(stable, on="country", how="left").join(flags, on="country", how="left")
+    main = dynamic.join(stable, on="country", how="left").join(flags, on="country", how="left") \
+        .withColumn("income_level_stable", F.coalesce("income_level_stable", F.lit(INCOME_UNKNOWN)))
     main = exclude_names(main, excluded).where(F.col("year").between(*PANEL_PERIOD))
     main = _years_available(main)
     thin = (F.col("income_level_dynamic").isin("High income", "Upper-middle income")
@@ -366,6 +401,12 @@ def build_income_panel(spark: SparkSession, data_dir: str,
     return _build(spark, income_sources(*source_tables(spark, data_dir)), income_panel, "income_panel", "csv", output_root)
 
 
+def income_panel_from_csv(spark: SparkSession, folder: str, excluded: DataFrame, output_root: str | None = None) -> DataFrame:
+    """The clean panel from a folder of downloaded CSV files, written like that of ``build_income_panel``."""
+    return _build(spark, income_sources(*sources_from_csv(spark, folder), excluded), income_panel, "income_panel", "csv",
+                  output_root)
+
+
 def build_income_panel_dynamic(spark: SparkSession, data_dir: str,
                                output_root: str | None = None) -> DataFrame:
     """The variant with yearly classes, written as a new Parquet snapshot in the same way."""

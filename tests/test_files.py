@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelspark.plans.cleaning import indicators_from_csv, unpivot_indicators
+from panelspark.plans.cleaning import clean_governance, indicators_from_csv, sources_from_csv, unpivot_indicators
 
 
 def test_csv_folder_to_long_series(spark, tmp_path):
@@ -17,3 +17,23 @@ def test_csv_folder_to_long_series(spark, tmp_path):
                    ("urban", "Northland", "NOR", 1998, 60.0)}
     with pytest.raises(ValueError):
         indicators_from_csv(spark, str(tmp_path), include=["absent"])
+
+
+def test_files_are_known_by_name_and_header_and_names_stay_as_they_are(spark, tmp_path):
+    names = ["NA", " Northland", "", 'The "Isles"', "A, B\t"]
+    rows = "".join('"' + n.replace('"', '""') + f'",X,s,c,{i}.5,\n' for i, n in enumerate(names))
+    (tmp_path / "trade.csv").write_text("Country Name,Country Code,Series Name,Series Code,1996 [YR1996],1997 [YR1997]\n" + rows)
+    (tmp_path / "co2.csv").write_text("Country Name,Country Code,Indicator Name,Indicator Code,1996\nNA,X,s,c,1.25E-5\n")
+    (tmp_path / "hand_notes.csv").write_text("Country Name,Country Code,1996\nNowhere,N,1\n")
+    (tmp_path / "other.csv").write_text("who,what\na,b\n")
+    (tmp_path / "g.csv").write_text("countryname,code,year,indicator,estimate,stddev,nsource,pctrank,pctranklower,pctrankupper\n"
+                                    "NA,X,2000,rq,-0.5,1,1,1,1,1\n")
+    with pytest.raises(ValueError, match="inequality"):
+        sources_from_csv(spark, str(tmp_path))
+    (tmp_path / "i.csv").write_text("country,year,gini_disp\nNA,2000,31.5\n")
+    wide, plain, governance, inequality = sources_from_csv(spark, str(tmp_path))
+    assert {(r.country, r.value) for r in unpivot_indicators(wide, text=True).collect()} == {
+        (n, i + 0.5) for i, n in enumerate(names)}
+    assert [tuple(r) for r in unpivot_indicators(plain, text=False).collect()] == [("co2", "NA", "X", 1996, 1.25e-5)]
+    assert clean_governance(governance).first().country == "NA"
+    assert tuple(inequality.first()) == ("NA", 2000, 31.5)
