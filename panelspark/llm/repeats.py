@@ -28,7 +28,7 @@ from ..session import settle
 from .texts import Work, map_texts, slices, without
 
 ANCHOR = 8  # bytes
-IN_BUCKET = 4_000_000  # suffixes that are sorted in one task at once
+IN_BUCKET = 3_000_000  # suffixes that are sorted in one task at once
 NO_ID = 2**63 - 1  # rows without an id come last
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,18 +44,20 @@ def words_at(data: np.ndarray, width: int = 8) -> np.ndarray:
 
 def anchors(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """For the passage at each position, where its anchor is and the anchor's hash."""
-    hashes = words_at(data) * ODD
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= ODD
+    low = words_at(data)
+    low *= ODD
+    low ^= low >> np.uint64(32)
+    low *= ODD
     # The leftmost of equal hashes counts, so that equal passages agree.
-    low = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
+    low &= np.uint64(0xFFFFFFFF00000000)
+    low |= np.arange(len(low), dtype=np.uint64)
     width, reach = depth - ANCHOR + 1, 1
     while 2 * reach <= width:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
     if reach < width:
         low = np.minimum(low[:len(low) - (width - reach)], low[width - reach:])
-    return low & np.uint64(0xFFFFFFFF), low >> np.uint64(32)
+    return low.astype(np.uint32), (low >> np.uint64(32)).astype(np.uint32)
 
 
 def merge(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,13 +129,13 @@ def cut_into_pieces(docs: DataFrame, depth: int, buckets: int) -> DataFrame:
             row, a, b = merge(of[repeated], starts[repeated], (starts + stop - begin)[repeated] + depth - 1)
             rows.append([int(ids[0] % buckets), ids[row], marks[row], a, b])
         send = np.flatnonzero(~repeated)
-        bucket = (hashes[begin[send]] % np.uint64(buckets)).astype(np.int64)
+        bucket = (hashes[begin[send]] % np.uint32(buckets)).astype(np.int64)
         order = np.lexsort((first[send], bucket))
         send, bucket = send[order], bucket[order]
         for here in np.split(send, np.flatnonzero(np.diff(bucket)) + 1) if len(send) else []:
             heads = np.flatnonzero(np.diff(first[here], prepend=-len(earlier) - 1))
             one = here[heads]
-            rows.append([int(hashes[begin[one[0]]] % np.uint64(buckets)), own[here], marks[of[here]], starts[here], None,
+            rows.append([int(hashes[begin[one[0]]] % np.uint32(buckets)), own[here], marks[of[here]], starts[here], None,
                          np.diff(np.append(heads, len(here))), (stop - begin)[one] + depth - 1,
                          place[begin[one]].astype(np.int64) - begin[one],
                          np.frombuffer(b"".join([pieces[i] for i in one.tolist()]), np.uint8)])

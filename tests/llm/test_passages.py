@@ -44,7 +44,7 @@ def passages():
             (11, base[200:260] + base[900:960])]
 
 
-@pytest.mark.parametrize("in_bucket", [4_000_000, 300])
+@pytest.mark.parametrize("in_bucket", [3_000_000, 300])
 def test_removed_passages_equal_a_scan_of_all_windows(spark, passages, monkeypatch, in_bucket):
     monkeypatch.setattr(repeats, "IN_BUCKET", in_bucket)
     docs = spark.createDataFrame(passages, "doc_id long, text string").withColumn("Kept", F.lit(1)).repartition(3)
