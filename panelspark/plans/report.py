@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +32,22 @@ REPORT_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "mean_group": models.mean_group,
     "model_comparison_table": models.model_comparison_table,
     "quantile_regression": models.quantile_regression,
+    "pooled_mean_group": models.pooled_mean_group,
+    "system_gmm": models.system_gmm,
+    "arellano_bond_ar": models.arellano_bond_ar,
+    "gmm_specification_tests": models.gmm_specification_tests,
     "breusch_pagan": models.breusch_pagan,
     "breusch_godfrey_panel": models.breusch_godfrey_panel,
     "granger_causality": models.granger_causality,
     "hausman_mg_vs_fe": models.hausman_mg_vs_fe,
     "entity_adf": unitroot.entity_adf,
     "cips": unitroot.cips,
+    "unit_root_battery": unitroot.unit_root_battery,
     "var_lag_selection": unitroot.var_lag_selection,
 }
 
+AT_ONCE = 4
+
 
 def _report_folder(spark: SparkSession) -> str:
     """A new folder for this run: under the shared checkpoint folder, else the warehouse."""
@@ -73,6 +81,10 @@ def store_tables(spark: SparkSession, tables: dict[str, DataFrame],
 
 def panel_model_report(spark: SparkSession, data_dir: str,
                        folder: str | None = None) -> DataFrame:
-    """Compute every report table from the panel and store each one by name."""
-    return store_tables(spark, {name: job(spark, data_dir) for name, job in REPORT_TABLES.items()},
-                        folder)
+    """Compute every report table from the panel and store each one by name.
+
+    Estimators run many short jobs, so a few of them share the cluster.
+    """
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        tables = pool.map(lambda job: job(spark, data_dir), REPORT_TABLES.values())
+        return store_tables(spark, dict(zip(REPORT_TABLES, tables)), folder)
