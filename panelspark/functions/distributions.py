@@ -180,6 +180,12 @@ def p_normal_two_sided(z) -> Column:
     return _normal_two_sided_udf(_c(z))
 
 
+def p_normal_lower(z) -> Column:
+    """Left-tail normal p-value."""
+    half = p_normal_two_sided(z) / 2
+    return F.when(_c(z) < 0, half).otherwise(1 - half)
+
+
 def p_chi2_upper(x, k) -> Column:
     """Column: chi-squared upper-tail p-value."""
     return _chi2_upper_udf(_c(x), _c(k))

@@ -69,8 +69,8 @@ def to_analysis_panel(panel: DataFrame) -> DataFrame:
                           if dst != "income_group"])
 
 
-def to_model_frame(analysis: DataFrame) -> DataFrame:
-    """Logs of CARBON and GDP (null unless > 0); ln(x - min + 1) of REC and FDI."""
+def to_model_frame(analysis: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Logs of CARBON and GDP (null unless > 0); ln(x - min + 1) of REC and FDI. ``keep`` names further columns to pass on."""
     mins = analysis.agg(*[F.min(nan_to_null(c)).alias(c) for c in SHIFT_LOGGED]).first()
     cols = {c: guarded_log(c) for c in LOGGED}
     for c in SHIFT_LOGGED:
@@ -78,7 +78,7 @@ def to_model_frame(analysis: DataFrame) -> DataFrame:
         cols[c] = guarded_log(F.col(c) - F.lit(m) + F.lit(1.0)) if m is not None \
             else F.lit(None).cast("double")
     out = analysis.withColumns(cols)
-    return out.select("country", "year", *MODEL_VARIABLES)
+    return out.select("country", "year", *keep, *MODEL_VARIABLES)
 
 
 def analysis_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import analysis, models, unitroot
+from panelspark.plans import analysis, lag_orders, models, unitroot
 from panelspark.session import run_folder
 
 # Tables of the report: name and the job that computes it from the data folder.
@@ -43,7 +43,7 @@ REPORT_TABLES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "entity_adf": unitroot.entity_adf,
     "cips": unitroot.cips,
     "unit_root_battery": unitroot.unit_root_battery,
-    "var_lag_selection": unitroot.var_lag_selection,
+    "var_lag_selection": lag_orders.var_lag_selection,
 }
 
 AT_ONCE = 4

@@ -13,7 +13,7 @@ from panelspark.functions.labels import estimate_label
 from panelspark.operators.describe import boxplot_stats, describe, jarque_bera, kernel_density, round_breaks, scatter_matrix_bins
 from panelspark.operators.impute import impute_pmm
 from panelspark.operators.linalg import grouped_ols
-from panelspark.plans import cleaning, unitroot
+from panelspark.plans import cleaning, lag_orders
 
 
 def test_scatter_bins_skip_rows_with_a_null(spark):
@@ -59,7 +59,7 @@ def test_pmm_is_not_swayed_by_units(spark):
 
 
 def test_orders_with_too_few_years_have_no_criteria(spark, small_dir):
-    got = {r.lag: r.aic for r in unitroot.var_lag_selection(spark, small_dir).collect()}
+    got = {r.lag: r.aic for r in lag_orders.var_lag_selection(spark, small_dir).collect()}
     assert got[1] is not None and got[5] is None
 
 
