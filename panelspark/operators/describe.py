@@ -21,7 +21,8 @@ from panelspark.functions.labels import estimate_label
 from panelspark.functions.numbers import nan_to_null
 from panelspark.operators.joins import join_null_safe
 from panelspark.operators.linalg import complete_rows, moments
-from panelspark.operators.quantiles import exact_quantiles, quantiles_wide, select_ranks
+from panelspark.operators.quantiles import exact_quantiles, interpolated, order_statistics, quantiles_wide
+from panelspark.session import settle
 
 
 def melt(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (),
@@ -32,18 +33,6 @@ def melt(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (),
     return long if keep_null else long.where(F.col("value").isNotNull())
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute a small table once: checkpointed when a checkpoint folder is set, else cached."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None and spark.conf.get("spark.checkpoint.dir", None):
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = df.persist()
-    out.count()
-    return out
-
-
 def _shape(n: Column, var_pop: Column, g1: Column, g2: Column):
     """Null shape statistics for constant or too-small samples."""
     ok = (n >= 2) & (var_pop > 0)
@@ -62,20 +51,17 @@ def summarize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         "variable", "min", "q1", "median", "mean", "q3", "max", "n_null", "n_nonpositive")
 
 
-def _trimmed_means(long: DataFrame, by: Sequence[str], counts: DataFrame,
-                   trim: float) -> DataFrame:
-    """Mean after dropping floor(trim * n) lowest and highest values, ties handled exactly."""
+def _trimmed_means(long: DataFrame, by: Sequence[str], near: DataFrame, trim: float) -> DataFrame:
+    """Mean after dropping floor(trim * n) lowest and highest values, ties handled exactly.
+
+    ``near`` has the order statistics at ``trim`` and ``1 - trim``; the bounds are among them.
+    """
     by = list(by)
     g = F.floor(F.col("n") * trim).cast("long")
-    ranks = counts.select(*by, "n", g.alias("_g"))
-    targets = (ranks.select(*by, F.col("_g").alias("k"))
-               .unionByName(ranks.select(*by, (F.col("n") - 1 - F.col("_g")).alias("k"))))
-    stats = select_ranks(long, by, "value", targets)
-    lo = stats.select(*by, F.col("k").alias("_g"), F.col("value").alias("_lo"))
-    hi = stats.select(*by, F.col("k").alias("_khi"), F.col("value").alias("_hi"))
-    bounds = join_null_safe(
-        join_null_safe(ranks.withColumn("_khi", F.col("n") - 1 - F.col("_g")), lo,
-                       [*by, "_g"], "left"), hi, [*by, "_khi"], "left")
+    k, low = F.col("k"), F.col("p") == trim
+    bounds = near.groupBy(*by, "n", g.alias("_g")).agg(
+        F.max(F.when(low, F.when(k == g, F.col("low")).otherwise(F.col("high")))).alias("_lo"),
+        F.max(F.when(F.col("p") == 1 - trim, F.when(k == F.col("n") - 1 - g, F.col("low")).otherwise(F.col("high")))).alias("_hi"))
     v = F.col("value")
     parts = (join_null_safe(long, bounds, by, "inner").groupBy(*by)
              .agg(F.first("n").alias("n"), F.first("_g").alias("_g"),
@@ -99,15 +85,14 @@ def describe(df: DataFrame, cols: Sequence[str], trim: float = 0.1) -> DataFrame
         F.stddev_samp("value").alias("sd"), F.min("value").alias("min"),
         F.max("value").alias("max"), F.var_pop("value").alias("_vp"),
         F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2"))
-    # The median table is small (one row per column) but feeds the MAD search,
-    # which reads it several times; it is computed once and kept.
-    med = _materialize(exact_quantiles(long, ["variable"], "value", [0.5]).select(
-        "variable", F.col("quantile").alias("median")))
+    # One search finds the median and the bounds of the trimmed mean. Its small table is read several times, so it is kept.
+    near = settle(order_statistics(long, ["variable"], "value", [trim, 0.5, 1 - trim]), "order_statistics")
+    med = near.where(F.col("p") == 0.5).select("variable", interpolated().alias("median"))
     dev = long.join(med, on="variable").select(
         "variable", F.abs(F.col("value") - F.col("median")).alias("value"))
     mad = exact_quantiles(dev, ["variable"], "value", [0.5]).select(
         "variable", (F.col("quantile") * 1.4826).alias("mad"))
-    trimmed = _trimmed_means(long, ["variable"], base.select("variable", "n"), trim)
+    trimmed = _trimmed_means(long, ["variable"], near, trim)
     n = F.when(F.col("n") > 0, F.col("n").cast("double"))  # a column without values has only its n
     g1, g2 = _shape(F.col("n"), F.col("_vp"), F.col("_g1"), F.col("_g2"))
     jb = n * (g1 * g1 / 6 + g2 * g2 / 24)
