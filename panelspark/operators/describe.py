@@ -314,10 +314,6 @@ def scatter_matrix_bins(df: DataFrame, cols: Sequence[str], bins: int = 20) -> D
             .groupBy("var_x", "var_y", "bin_x", "bin_y").agg(F.count("*").alias("n")))
 
 
-def _pairs(cols: Sequence[str]):
-    return [(i, j) for i in range(len(cols)) for j in range(len(cols))]
-
-
 def correlation_matrix(df: DataFrame, cols: Sequence[str], use: str = "complete") -> DataFrame:
     """Pearson r of every ordered pair (diagonal included); null where a column is constant.
 
@@ -334,31 +330,28 @@ def correlation_test(df: DataFrame, cols: Sequence[str], use: str = "pairwise",
     data = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
     if use == "complete":
         data = complete_rows(data, cols)
-    aggs = []
-    for i, j in _pairs(cols):
-        if j < i:
-            continue
-        a, b = F.col(cols[i]), F.col(cols[j])
-        both = a.isNotNull() & b.isNotNull()
-        aggs += [F.count_if(both).alias(f"n_{i}_{j}"),
-                 F.covar_pop(F.when(both, a), F.when(both, b)).alias(f"c_{i}_{j}"),
-                 F.var_pop(F.when(both, a)).alias(f"va_{i}_{j}"),
-                 F.var_pop(F.when(both, b)).alias(f"vb_{i}_{j}")]
-    wide = data.agg(*aggs)
-    structs = []
-    for i, j in _pairs(cols):
-        lo, hi = min(i, j), max(i, j)
-        n = F.col(f"n_{lo}_{hi}")
-        va, vb = F.col(f"va_{lo}_{hi}"), F.col(f"vb_{lo}_{hi}")
-        r = F.when((n >= 2) & (va > 0) & (vb > 0),
-                   F.least(F.lit(1.0), F.greatest(F.lit(-1.0),
-                                                  F.col(f"c_{lo}_{hi}") / F.sqrt(va * vb))))
-        if i == j:
-            r = F.when((n >= 2) & (va > 0), F.lit(1.0))
-        structs.append(F.struct(F.lit(cols[i]).alias("var1"), F.lit(cols[j]).alias("var2"),
-                                r.alias("r"), n.cast("long").alias("n"),
-                                F.lit(i == j).alias("_diag")))
-    long = wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    # One row per pair of columns, added up before the shuffle, keeps the plan as small for many columns as for two.
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+
+    def paired(value) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(j).alias("_j"), value(i).alias("_a"), value(j).alias("_b"))
+                                  for i, j in pairs]))
+
+    # A row without values gives every pair its place in the result, also for an empty table.
+    rows = data.select(paired(lambda i: F.col(cols[i]))).unionByName(
+        df.sparkSession.range(1).select(paired(lambda i: F.lit(None).cast("double"))))
+    both = F.col("_a").isNotNull() & F.col("_b").isNotNull()
+    a, b = F.when(both, F.col("_a")), F.when(both, F.col("_b"))
+    sums = rows.groupBy("_i", "_j").agg(F.count_if(both).alias("n"), F.covar_pop(a, b).alias("_c"),
+                                        F.var_pop(a).alias("_va"), F.var_pop(b).alias("_vb"))
+    diagonal = F.col("_i") == F.col("_j")
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_c") / F.sqrt(F.col("_va") * F.col("_vb"))))
+    names = F.array(*map(F.lit, cols))
+    sides = F.array(F.struct(names[F.col("_i")].alias("var1"), names[F.col("_j")].alias("var2")),
+                    F.struct(names[F.col("_j")].alias("var1"), names[F.col("_i")].alias("var2")))
+    long = sums.select(F.inline(F.when(diagonal, F.slice(sides, 1, 1)).otherwise(sides)), F.when(
+        (F.col("n") >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0), F.when(diagonal, 1.0).otherwise(r)).alias("r"),
+        "n", diagonal.alias("_diag"))
     if not with_p:
         return long.drop("_diag")
     r, n = F.col("r"), F.col("n").cast("double")
