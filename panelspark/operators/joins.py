@@ -54,10 +54,3 @@ def attach_lookup(df: DataFrame, other: DataFrame, on: Sequence[str] | dict[str,
         other = other.withColumnsRenamed({v: k for k, v in on.items()})
         on = list(on)
     return join_null_safe(df, other, list(on), "left")
-
-
-def exclude_entities(df: DataFrame, col: str, names: DataFrame, name_col: str = "name") -> DataFrame:
-    """Drop rows whose ``col`` equals a listed name exactly; a missing value is kept."""
-    listed = names.select(F.col(name_col).alias("_excluded")).where(
-        F.col("_excluded").isNotNull()).distinct()
-    return df.join(listed, df[col] == listed["_excluded"], "left_anti")
