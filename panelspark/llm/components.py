@@ -13,8 +13,13 @@ def components(links: DataFrame) -> DataFrame:
     Each round takes the smallest root among a node's neighbours, then the root
     of that root, so long chains shorten quickly. Every round is written to the
     shared folder; only the number of changes reaches the driver.
+
+    Both directions of a link come from one pass over ``links``: a job that
+    returns just enough links to connect a group may choose others when it runs
+    again, and links that are there in one direction only lose nodes.
     """
-    both = settle(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = settle(links.select(ways.alias("way")).select("way.a", "way.b").distinct(), "links")
     roots = settle(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
                    .select("node", F.least("node", "b").alias("root")), "roots")
     while True:

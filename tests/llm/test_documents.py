@@ -48,6 +48,20 @@ def test_groups_larger_than_a_task_are_compared_in_blocks(spark, monkeypatch):
     assert [r[0] for r in got] == [0]
 
 
+def test_groups_stay_whole_when_rows_arrive_in_another_order_each_time(spark, monkeypatch):
+    compare_groups = near_copies.compare_groups
+
+    def in_any_order(percent):
+        compare = compare_groups(percent)
+        return lambda group: compare(group.take(random.SystemRandom().sample(range(len(group)), len(group))))
+
+    monkeypatch.setattr(near_copies, "compare_groups", in_any_order)
+    start = [f"w{i}" for i in range(60)]
+    texts = [" ".join(start[:i] + [f"x{i}"] + start[i + 1:]) for i in range(60)]  # made up: one word differs
+    got = near_copies.near_copies(table(spark, texts)).select("component_id").distinct().collect()
+    assert [r.component_id for r in got] == [0]
+
+
 def test_keeping_one_of_each_group_keeps_other_columns_and_rows_without_id(spark):
     docs = spark.createDataFrame([(3, "a b c", 1), (2, "A b c", 2), (None, "a b c", 3), (7, None, 4)],
                                  "doc_id long, text string, n_shingles int")
