@@ -33,7 +33,6 @@ LEAST_BUCKETS = 64  # so that a set is cut into about as many pieces in a small
 IN_GROUP = 4_000  # nodes of one connected part that are compared in one task
 _random = np.random.default_rng(20)
 BYTES = _random.integers(1, 2**63, 256, np.uint64) | np.uint64(1)
-PLACES = _random.integers(1, 2**63, 64, np.uint64) | np.uint64(1)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -44,6 +43,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def place_factors(count: int) -> np.ndarray:
+    """Odd factors for the places in a word; unlike powers of one number, they tell very long regular words apart."""
+    return mix(np.arange(1, count + 1, dtype=np.uint64) * STEP) | np.uint64(1)
+
+
+PLACES = place_factors(64)
+
+
 def shingles(text: str | None, words: int = 5) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``words`` words, or of all words if there are fewer."""
     data = np.frombuffer((text or "").encode("utf-8", "replace").translate(LOWER), np.uint8)
@@ -53,9 +60,7 @@ def shingles(text: str | None, words: int = 5) -> np.ndarray:
         return np.zeros(0, np.uint64)
     sizes = edges[1::2] - edges[::2]
     first = np.cumsum(sizes) - sizes
-    places = PLACES if sizes.max() <= len(PLACES) else np.cumprod(np.full(sizes.max(), STEP | np.uint64(1)))
-    if sizes.max() > len(PLACES):
-        places[:len(PLACES)] = PLACES
+    places = PLACES if sizes.max() <= len(PLACES) else place_factors(sizes.max())
     offsets = np.arange(sizes.sum()) - np.repeat(first, sizes)
     hashes = mix(np.add.reduceat(BYTES[data[inside]] * places[offsets], first) + sizes.astype(np.uint64))
     run = min(words, len(hashes))

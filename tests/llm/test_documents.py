@@ -40,6 +40,11 @@ def test_near_copies_equal_all_pairs(spark):
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_long_regular_words_stay_apart():
+    word = "z" * 64 + "".join("ab"[i.bit_count() % 2] for i in range(2048))  # made up: a and b in the Thue-Morse order
+    assert near_copies.shingles(word) != near_copies.shingles(word.translate(str.maketrans("ab", "ba")))
+
+
 def test_groups_larger_than_a_task_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "IN_GROUP", 5)
     base = prose(2, 300).split()
