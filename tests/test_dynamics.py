@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from panelspark.operators.series import each_series
 from panelspark.panel import Panel
 from panelspark.plans.dynamics import chosen_lags, cointegration_tests, gmm_by_depth, integration_orders
 
@@ -143,3 +147,15 @@ def test_cointegration_statistics_equal_separate_fits(spark):
            cointegration_tests(panel(spark, rows, ["y", "a", "b"]), PANEL, "y", ["a", "b"]).collect()}
     assert got == {"pedroni": (pytest.approx(pedroni), 5), "kao": (pytest.approx(kao), 5),
                    "westerlund": (pytest.approx(np.mean(west)), 5)}
+
+
+def test_series_are_unpacked_one_at_a_time():
+    years = [{"t": t, "a": 1.0, "b": None} for t in range(30)]
+    batch = pa.RecordBatch.from_pylist([{"entity": str(i), "rows": years} for i in range(2000)])
+    tracemalloc.start()
+    try:
+        total = sum(np.nansum(own) for _, own in each_series(batch, ["a", "b"], (0, 29)))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == 60_000 and most < 1_000_000
